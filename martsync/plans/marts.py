@@ -134,21 +134,22 @@ def mart_totals_check(spark: SparkSession, root: str) -> DataFrame:
         root,
         ("shop_orders", "order_items", "products", "product_category_name_translation", "customers"),
     )
-    totals = [
-        M.daily_sales(cur).agg(F.sum("total_product_revenue").alias("daily_total")),
-        M.category_sales(cur).agg(F.sum("total_revenue").alias("category_total")),
-        M.seller_sales(cur).agg(F.sum("total_revenue").alias("seller_total")),
-        M.state_sales(cur).agg(F.sum("total_revenue").alias("state_total")),
+    parts = [
+        ("daily", M.daily_sales(cur), "total_product_revenue"),
+        ("category", M.category_sales(cur), "total_revenue"),
+        ("seller", M.seller_sales(cur), "total_revenue"),
+        ("state", M.state_sales(cur), "total_revenue"),
     ]
-    # Four one-row aggregates side by side: each gets a constant key so the
-    # join pairs single rows.
-    keyed = [t.withColumn("__one", F.lit(1)) for t in totals]
-    j = keyed[0]
-    for t in keyed[1:]:
-        j = j.join(t, "__one")
-    d, c, s, st = (F.col(n).cast("decimal(20,2)") for n in
-                   ("daily_total", "category_total", "seller_total", "state_total"))
-    return j.select(
+    # One row per mart, then one conditional aggregate: no join is needed to
+    # put the four totals side by side.
+    totals = None
+    for name, df, col in parts:
+        t = df.agg(F.sum(col).cast("decimal(20,2)").alias("v")).select(F.lit(name).alias("mart"), "v")
+        totals = t if totals is None else totals.unionByName(t)
+    pick = {n: F.max(F.when(F.col("mart") == n, F.col("v"))) for n, _, _ in parts}
+    row = totals.agg(*[pick[n].alias(f"{n}_total") for n in pick])
+    d, c, s, st = (F.col(f"{n}_total") for n in ("daily", "category", "seller", "state"))
+    return row.select(
         d.alias("daily_total"),
         c.alias("category_total"),
         s.alias("seller_total"),

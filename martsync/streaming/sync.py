@@ -29,6 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import StreamingQueryException
 
 from martsync.functions.running import running_max
 from martsync.operators.checks import batch_metrics
@@ -267,11 +268,13 @@ class TableSync:
         q = self.query
         try:
             while not self.drained.is_set():
-                if not q.isActive:
-                    break
                 if deadline is not None and time.monotonic() > deadline:
                     raise TimeoutError(f"sync of {self.table} did not drain in time")
-                q.awaitTermination(0.05)
+                try:
+                    if q.awaitTermination(0.05):
+                        break
+                except StreamingQueryException as e:
+                    raise SyncError(f"sync of {self.table} stopped: {e}") from e
         finally:
             q.stop()
         if q.exception() is not None:

@@ -134,8 +134,9 @@ def upsert_stream(
         .start()
     )
     try:
-        while not done.is_set() and q.isActive:
-            q.awaitTermination(0.05)
+        while not done.is_set():
+            if q.awaitTermination(0.05):
+                break
     finally:
         q.stop()
     if q.exception() is not None:
