@@ -37,7 +37,9 @@ def tables(spark):
         ("o4", 1, "p1", "s1", "999.00", "9.00"),
         ("o5", 1, "p9", "s9", "7.00", "1.00"),
     ]
-    dec = lambda v: Decimal(v) if v is not None else None
+    def dec(v):
+        return Decimal(v) if v is not None else None
+
     return {
         "shop_orders": _rows(spark, "shop_orders", [
             {"order_id": o, "customer_id": c, "order_status": st,
