@@ -129,6 +129,8 @@ class LandingStore:
     def spec(self, table: str) -> TableSpec:
         """The table's spec, widened by every column added since it was created."""
         base = SPECS[table]
+        if not path_exists(self.spark, self.schema_path(table)):
+            return base
         rows = self._read(self.schema_path(table), SCHEMA_SCHEMA).orderBy("v").collect()
         extra = [
             ColumnSpec(r.column_name, T._parse_datatype_string(r.column_type),
@@ -162,15 +164,19 @@ class LandingStore:
 
         A reset (backfill) clears the watermark of the cycles it replaced.
         """
-        log = self.log(table)
+        if not path_exists(self.spark, self.log_path(table)):
+            return None, None, None
         gen = self.latest_generation(table)
         floor = None
         if gen is not None and gen["reset_mark"]:
             floor = gen["covers_cycle"]
-        marks = log if floor is None else log.where(F.col("cycle") > F.lit(floor))
-        row = log.agg(F.max("cycle").alias("c"), F.max("cycle_hi").alias("hi")).first()
-        wm = marks.agg(F.max("watermark").alias("w")).first()
-        return row["c"], row["hi"], wm["w"]
+        wm = F.col("watermark")
+        if floor is not None:
+            wm = F.when(F.col("cycle") > F.lit(floor), wm)
+        row = self.log(table).agg(
+            F.max("cycle").alias("c"), F.max("cycle_hi").alias("hi"), F.max(wm).alias("w")
+        ).first()
+        return row["c"], row["hi"], row["w"]
 
     def write_log(self, table: str, rows: DataFrame) -> None:
         """Commits a cycle: its poll records, written as one small file."""
@@ -193,6 +199,8 @@ class LandingStore:
 
     # generations
     def latest_generation(self, table: str):
+        if not path_exists(self.spark, self.generations_path(table)):
+            return None
         rows = (
             self._read(self.generations_path(table), GEN_SCHEMA)
             .orderBy(F.col("gen").desc())
