@@ -50,10 +50,13 @@ def rewrite(
     rows = transform(current) if transform else current
     n_files = max(1, math.ceil(_row_estimate(store, table) / rows_per_file))
     key = list(spec.sort_key) or spec.names[:1]
+    # Ranges also split on version and poll, so the versions of one hot key
+    # spread over several files instead of one task taking them all.
+    order = key + [c for c in (spec.version, spec.poll) if c in rows.columns and c not in key]
     gen = _next_gen(store, table)
     (
-        rows.repartitionByRange(n_files, *key)
-        .sortWithinPartitions(*key)
+        rows.repartitionByRange(n_files, *order)
+        .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .parquet(store.compacted_path(table, gen))
     )

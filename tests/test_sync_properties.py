@@ -102,6 +102,22 @@ def test_sync_after_compaction_neither_loses_nor_doubles(spark, orders, expected
     assert _rows(got) == expected
 
 
+def test_compaction_spreads_a_hot_key_over_files(spark, orders):
+    # A third of the rows are made to share one order id, as a hot key would.
+    hot = orders.withColumn(
+        "order_id",
+        F.when(F.abs(F.hash("order_id")) % 3 == 0, F.lit("hot-order")).otherwise(F.col("order_id")),
+    )
+    store = LandingStore(spark, new_run_dir(spark, "hot-key"))
+    landed = _rows(sync_table(spark, store, "shop_orders", hot, SyncOptions(**FAST)))
+    n_hot = sum(1 for r in landed if r[0] == "hot-order")
+    assert n_hot > 20
+    after = upkeep.compact_small_files(store, "shop_orders", rows_per_file=max(1, len(landed) // 6))
+    assert _rows(after) == landed
+    files = after.where(F.col("order_id") == "hot-order").select(F.input_file_name()).distinct().count()
+    assert files > 1
+
+
 def test_widened_schema_keeps_rows_and_fills_later_batches(spark, orders):
     store = LandingStore(spark, new_run_dir(spark, "evolve"))
     early = orders.where("batch_id <= 1000000")
