@@ -88,16 +88,21 @@ def compact_latest_all(spark: SparkSession, root: str) -> DataFrame:
     """Syncs the eight keyed tables and rewrites each to its newest versions."""
     store = _store(spark, "compact-latest")
     sync_tables(spark, store, read_feeds(spark, root, KEYED_TABLES), _options())
-    out = []
-    for t in KEYED_TABLES:
-        before = store.landing(t).agg(F.count(F.lit(1)).alias("rows_before")).first()["rows_before"]
-        after = upkeep.compact_latest(store, t)
-        out.append(
-            after.agg(F.count(F.lit(1)).alias("rows_after")).select(
-                F.lit(t).alias("table_name"), F.lit(before).cast("long").alias("rows_before"), "rows_after"
-            )
+    # One job counts all eight tables: eight rows reach the driver.
+    counts = {
+        r["table_name"]: r["n"]
+        for r in _union([
+            store.landing(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), "n")
+            for t in KEYED_TABLES
+        ]).collect()
+    }
+    rewritten = upkeep.compact_latest_tables(store, KEYED_TABLES)
+    return _union([
+        rewritten[t].agg(F.count(F.lit(1)).alias("rows_after")).select(
+            F.lit(t).alias("table_name"), F.lit(counts[t]).cast("long").alias("rows_before"), "rows_after"
         )
-    return _union(out)
+        for t in KEYED_TABLES
+    ])
 
 
 def deduplicate_geolocation(spark: SparkSession, root: str) -> DataFrame:

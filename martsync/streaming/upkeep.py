@@ -10,6 +10,7 @@ visible on top of it, so no batch is lost or doubled.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,20 @@ def compact_latest(store: LandingStore, table: str, **kw) -> DataFrame:
     return rewrite(store, table, lambda df: read_latest_spec(df, spec), "latest", **kw)
 
 
+def compact_latest_tables(
+    store: LandingStore, tables: list[str] | tuple[str, ...], workers: int = 8, **kw
+) -> dict[str, DataFrame]:
+    """Runs :func:`compact_latest` for several tables as concurrent Spark jobs.
+
+    Each table is its own set of jobs on its own folders, so small tables fill
+    executors that one large table's rewrite leaves idle. A failure in any
+    table is raised after the others have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        futures = {t: pool.submit(compact_latest, store, t, **kw) for t in tables}
+        return {t: f.result() for t, f in futures.items()}
+
+
 def deduplicate(store: LandingStore, table: str, **kw) -> DataFrame:
     """Collapses rows equal in every column but ``batch_id``; run on request only."""
     spec = store.spec(table)
