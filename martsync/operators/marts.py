@@ -192,6 +192,31 @@ MARTS = {
 }
 
 
+def payment_mix(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Orders, payments, money paid and mean installments per payment type.
+
+    Every payment row of a delivered order counts, so an order paid with a
+    voucher and a card appears under both types; NULL is a type of its own.
+    """
+    orders = filter_status(tables["shop_orders"]).select("order_id")
+    pays = tables["order_payments"].select(
+        "order_id", "payment_type", "payment_installments", "payment_value"
+    )
+    return (
+        orders.join(pays, "order_id", "inner")
+        .groupBy("payment_type")
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count(F.lit(1)).alias("total_payments"),
+            F.sum("payment_value").alias("total_paid"),
+            F.try_divide(
+                F.sum("payment_installments").cast("double"), F.count("payment_installments")
+            ).alias("avg_installments"),
+        )
+        .orderBy(F.col("total_paid").desc_nulls_last(), "payment_type")
+    )
+
+
 def daily_sales_lookup(mart: DataFrame, day: str) -> DataFrame:
     """The daily mart's orders and gross revenue for one date given as text."""
     return mart.where(F.col("order_date") == F.lit(day).cast("date")).select(

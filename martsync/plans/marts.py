@@ -13,6 +13,7 @@ LOOKUP_DAY = "2025-11-28"
 _ORDERS_ITEMS = ("shop_orders", "order_items")
 _CATEGORY = ("shop_orders", "order_items", "products", "product_category_name_translation")
 _STATE = ("shop_orders", "order_items", "customers")
+_PAYMENTS = ("shop_orders", "order_payments")
 
 
 def _raw(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
@@ -68,6 +69,11 @@ def top_sellers_latest(spark: SparkSession, root: str) -> DataFrame:
     return _as_view(M.seller_sales(_current(spark, root, _ORDERS_ITEMS)), "view_top_sellers_latest")
 
 
+def payments_by_type_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Payment mix of delivered orders over current orders and payments."""
+    return M.payment_mix(_current(spark, root, _PAYMENTS))
+
+
 def approx_unique_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
     """The current customer-state mart with a sketch count of unique people."""
     return M.state_sales_approx(_current(spark, root, _STATE))
