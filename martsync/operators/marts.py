@@ -217,6 +217,38 @@ def payment_mix(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def delivery_times(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Delivered orders per customer state: how long delivery took, how many were late.
+
+    Days are exact microsecond differences between purchase and delivery to
+    the customer, summed as integers and divided once; an order lacking either
+    date counts in ``total_orders`` only. Late means delivered after the
+    estimated date.
+    """
+    orders = filter_status(tables["shop_orders"]).select(
+        "order_id", "customer_id", "order_purchase_timestamp",
+        "order_delivered_customer_date", "order_estimated_delivery_date",
+    )
+    customers = tables["customers"].select("customer_id", "customer_state")
+    took = F.timestamp_diff(
+        "MICROSECOND", F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    )
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    return (
+        join_customers(orders, customers)
+        .groupBy(F.col("customer_state").alias("state"))
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count(took).alias("timed_orders"),
+            (F.try_divide(F.sum(took).cast("double"), F.count(took)) / F.lit(86_400_000_000.0)).alias(
+                "avg_delivery_days"
+            ),
+            F.count(F.when(late, F.lit(1))).alias("late_orders"),
+        )
+        .orderBy(F.col("total_orders").desc(), "state")
+    )
+
+
 def daily_sales_lookup(mart: DataFrame, day: str) -> DataFrame:
     """The daily mart's orders and gross revenue for one date given as text."""
     return mart.where(F.col("order_date") == F.lit(day).cast("date")).select(

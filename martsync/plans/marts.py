@@ -14,6 +14,7 @@ _ORDERS_ITEMS = ("shop_orders", "order_items")
 _CATEGORY = ("shop_orders", "order_items", "products", "product_category_name_translation")
 _STATE = ("shop_orders", "order_items", "customers")
 _PAYMENTS = ("shop_orders", "order_payments")
+_DELIVERY = ("shop_orders", "customers")
 
 
 def _raw(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
@@ -74,6 +75,11 @@ def payments_by_type_latest(spark: SparkSession, root: str) -> DataFrame:
     return M.payment_mix(_current(spark, root, _PAYMENTS))
 
 
+def delivery_times_by_state_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery time and lateness of delivered orders per customer state, over current rows."""
+    return M.delivery_times(_current(spark, root, _DELIVERY))
+
+
 def approx_unique_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
     """The current customer-state mart with a sketch count of unique people."""
     return M.state_sales_approx(_current(spark, root, _STATE))
