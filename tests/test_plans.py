@@ -31,7 +31,9 @@ def test_latest_read_trims_before_the_shuffle(spark, sf001):
 def test_marts_have_no_python_or_cartesian_steps(spark, sf001):
     for job in (marts.daily_sales_latest, marts.top_categories_latest,
                 marts.sales_by_state_latest, marts.top_sellers_latest,
-                marts.mart_totals_check, marts.double_count_audit):
+                marts.mart_totals_check, marts.double_count_audit,
+                marts.payments_by_type_latest, marts.delivery_times_by_state_latest,
+                marts.approx_unique_customers_by_state):
         plan = _plan(job(spark, sf001))
         for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)
