@@ -27,3 +27,13 @@ def test_range_options_name_the_split():
 def test_zero_slices_refused(fn):
     with pytest.raises(ValueError):
         fn()
+
+
+def test_keyless_snapshot_needs_a_range(spark):
+    from martsync.sources.jdbc import jdbc_snapshot
+
+    with pytest.raises(ValueError, match="no key"):
+        jdbc_snapshot(spark, "jdbc:postgresql://db.invalid/shop", "geolocation", poll_id=0)
+    with pytest.raises(ValueError, match="bounds"):
+        jdbc_snapshot(spark, "jdbc:postgresql://db.invalid/shop", "geolocation", poll_id=0,
+                      range_column="updated_at")
