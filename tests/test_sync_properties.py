@@ -149,3 +149,18 @@ def test_rejects_are_quarantined_with_reason(spark, sf001):
     reasons = {r.reject_reason for r in q.select("reject_reason").distinct().collect()}
     assert reasons <= {"review_id", "order_id"}
     assert landed.where("review_id IS NULL OR order_id IS NULL").count() == 0
+
+
+def test_upsert_over_many_cycles_equals_latest_read(spark, orders):
+    from martsync.operators.versions import read_latest_spec
+    from martsync.streaming.sync import PolledSource
+    from martsync.streaming.upsert import CurrentStateTable, upsert_stream
+
+    spec = SPECS["shop_orders"]
+    run = new_run_dir(spark, "upsert-cycles")
+    table = CurrentStateTable(spark, f"{run}/current", spec.feed_schema(), spec.key, buckets=4)
+    got = upsert_stream(spark, table, PolledSource(orders), f"{run}/checkpoint",
+                        max_rows_per_trigger=150, every="0 seconds")
+    gens, _ = table.progress()
+    assert gens is not None and gens >= 2
+    assert _rows(got) == _rows(read_latest_spec(orders, spec))
