@@ -29,19 +29,46 @@ class LiveMart:
         self.mart = mart
         self.tables = tables
         self.version = 0
-        self.lock = threading.Lock()
+        self.flags = threading.Lock()
+        self.running = False
+        self.pending = False
 
     def path(self, version: int) -> str:
         return f"{self.store.root}/marts/{self.name}/v={version}"
 
+    def _snapshot(self) -> None:
+        self.version += 1
+        current = current_tables({t: self.store.landing(t) for t in self.tables})
+        self.mart(current).write.mode("errorifexists").parquet(self.path(self.version))
+        self.spark.read.parquet(self.path(self.version)).createOrReplaceTempView(
+            f"view_{self.name}"
+        )
+
     def refresh(self, *_args) -> None:
-        with self.lock:
-            self.version += 1
-            current = current_tables({t: self.store.landing(t) for t in self.tables})
-            self.mart(current).write.mode("errorifexists").parquet(self.path(self.version))
-            self.spark.read.parquet(self.path(self.version)).createOrReplaceTempView(
-                f"view_{self.name}"
-            )
+        """Stores a snapshot that covers every cycle committed so far.
+
+        Commits that arrive while a snapshot is being computed are folded into
+        one further snapshot, taken by the thread already refreshing, so
+        tables committing side by side do not queue one full refresh each.
+        """
+        with self.flags:
+            if self.running:
+                self.pending = True
+                return
+            self.running = True
+        try:
+            while True:
+                with self.flags:
+                    self.pending = False
+                self._snapshot()
+                with self.flags:
+                    if not self.pending:
+                        self.running = False
+                        return
+        except BaseException:
+            with self.flags:
+                self.running = False
+            raise
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path(self.version))
