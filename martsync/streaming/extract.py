@@ -30,3 +30,29 @@ def incremental_extract(
     if upto is not None:
         cond = cond & (F.col(column) <= _ts(upto))
     return df.where(cond)
+
+
+def look_back_extract(
+    df: DataFrame,
+    landed: DataFrame,
+    column: str,
+    after: _dt.datetime | None,
+    upto: _dt.datetime | None = None,
+    look_back: _dt.timedelta = _dt.timedelta(seconds=10),
+    match: list[str] | None = None,
+) -> DataFrame:
+    """A poll that also recovers rows committed late with a stamp at or below the mark.
+
+    Re-reads the rows stamped in ``(after - look_back, upto]`` and drops those
+    the landing copy already holds, matched on ``match`` (every column of
+    ``df`` but the poll stamp ``batch_id`` by default, NULL matching NULL).
+    Both sides are bounded to the look-back window before the anti-join, so
+    its cost follows the window, not the table.
+    """
+    lo = after - look_back if after is not None else None
+    cols = match or [c for c in df.columns if c != "batch_id"]
+    fresh = incremental_extract(df, column, lo, upto)
+    seen = incremental_extract(landed.select(*cols), column, lo, upto).distinct()
+    seen = seen.select(*[F.col(c).alias(f"__seen_{c}") for c in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"__seen_{c}")) for c in cols]
+    return fresh.join(seen, cond, "left_anti")
