@@ -13,6 +13,7 @@ for keyed tables.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from martsync.operators.conform import translate_field_names
 from martsync.specs import SPECS, TableSpec
+from martsync.streaming.extract import look_back_extract
 
 
 def _reader(spark: SparkSession, url: str, properties: Mapping[str, str] | None, fetch_size: int):
@@ -109,17 +111,27 @@ def jdbc_poll(
     slices: int = 8,
     properties: Mapping[str, str] | None = None,
     fetch_size: int = 10000,
+    landed: DataFrame | None = None,
+    look_back: _dt.timedelta | None = None,
 ) -> DataFrame:
     """Rows stamped in ``(after, upto]``: one poll above the stored mark.
 
     The window is closed above so the next poll, starting at ``upto``, never
     takes a row twice; ``after`` of None reads from the beginning. The filter
     is pushed into each slice's query, so the database sends only new rows.
+
+    With ``landed`` and ``look_back``, the poll also re-reads the rows stamped
+    up to ``look_back`` below the mark and keeps those the landing copy lacks:
+    rows committed after an earlier poll had already passed their stamp.
     """
     s = SPECS[table] if isinstance(table, str) else table
-    window = F.col(stamp) <= F.lit(upto)
-    if after is not None:
-        window = window & (F.col(stamp) > F.lit(after))
+    if landed is not None and look_back is not None and after is not None:
+        lo = after - look_back
+        window = (F.col(stamp) <= F.lit(upto)) & (F.col(stamp) > F.lit(lo))
+    else:
+        window = F.col(stamp) <= F.lit(upto)
+        if after is not None:
+            window = window & (F.col(stamp) > F.lit(after))
     if s.key:
         df = jdbc_snapshot(
             spark, url, s, poll_id, source_table, slices=slices,
@@ -131,7 +143,10 @@ def jdbc_poll(
             bounds=(after if after is not None else upto, upto),
             properties=properties, fetch_size=fetch_size,
         )
-    return df.where(window)
+    df = df.where(window)
+    if landed is not None and look_back is not None and after is not None:
+        return look_back_extract(df, landed, stamp, after, upto, look_back)
+    return df
 
 
 def jdbc_append(
