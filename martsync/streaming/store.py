@@ -235,12 +235,32 @@ class LandingStore:
             if gen["kind"] != "empty":
                 parts.append(self._read(self.compacted_path(table, gen["gen"]), schema))
         if committed is not None:
-            cyc = self._read(
-                self.cycles_path(table), schema.add(T.StructField("cycle", T.LongType()))
-            ).where(F.col("cycle") <= F.lit(committed))
-            if floor is not None:
-                cyc = cyc.where(F.col("cycle") > F.lit(floor))
-            parts.append(cyc.select(*s.names))
+            cycle_schema = T.StructType(schema.fields + [T.StructField("cycle", T.LongType())])
+            if floor is None:
+                cyc = self._read(self.cycles_path(table), cycle_schema).where(
+                    F.col("cycle") <= F.lit(committed)
+                )
+                parts.append(cyc.select(*s.names))
+            else:
+                # After a rewrite only the cycles it does not cover are read,
+                # by the folder names the log gives, so the folders of older
+                # cycles are never listed again.
+                landed = (
+                    self.log(table)
+                    .where((F.col("cycle") > F.lit(floor)) & (F.col("cycle") <= F.lit(committed)))
+                    .groupBy("cycle")
+                    .agg(F.sum("rows_landed").alias("n"))
+                    .where(F.col("n") > 0)
+                    .collect()
+                )
+                if landed:
+                    base = self.cycles_path(table)
+                    cyc = (
+                        self.spark.read.schema(cycle_schema)
+                        .option("basePath", base)
+                        .parquet(*[f"{base}/cycle={r['cycle']}" for r in landed])
+                    )
+                    parts.append(cyc.select(*s.names))
         if not parts:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), parts).select(*s.names)
