@@ -188,3 +188,17 @@ def test_live_mart_folds_concurrent_refreshes(spark, orders):
         t.join()
     assert 2 <= live.version < 4
     assert live.read().first()["count"] == orders.select(*SPECS["shop_orders"].key).distinct().count()
+
+
+def test_cycle_landing_nothing_after_a_rewrite(spark, orders):
+    store = LandingStore(spark, new_run_dir(spark, "empty-cycle"))
+    sync_table(spark, store, "shop_orders", orders, SyncOptions(**FAST))
+    upkeep.compact_small_files(store, "shop_orders")
+    before = _rows(store.landing("shop_orders"))
+    top = orders.agg(F.max("batch_id")).first()[0]
+    # Made-up rows without an order id: the whole cycle goes to quarantine.
+    keyless = orders.limit(3).withColumn("order_id", F.lit(None).cast("string")).withColumn(
+        "batch_id", F.lit(top + 1).cast("long"))
+    got = sync_table(spark, store, "shop_orders", orders.unionByName(keyless), SyncOptions(**FAST))
+    assert _rows(got) == before
+    assert store.quarantine("shop_orders").count() >= 3
