@@ -63,23 +63,17 @@ class CurrentStateTable:
     def read(self, only_buckets: list[int] | None = None) -> DataFrame:
         """The current rows, each bucket from the newest generation that wrote it.
 
-        The choice is a semi-join of the stored (generation, bucket) folders
-        with the manifest's newest generation per bucket, so the folders to
-        read are pruned by Spark at run time and no list of paths passes
-        through the driver.
+        The newest generation per bucket comes from the manifest, one row per
+        bucket, and only those folders are read: older generations are never
+        listed, however many cycles have run.
         """
-        if not path_exists(self.spark, self.manifest_path):
-            return self.spark.createDataFrame([], self.schema)
         newest = self.manifest().groupBy(BUCKET).agg(F.max("gen").alias("gen"))
         if only_buckets is not None:
             newest = newest.where(F.col(BUCKET).isin(only_buckets))
-        data = f"{self.root}/data"
-        stored_schema = T.StructType(
-            self.schema.fields
-            + [T.StructField("gen", T.LongType()), T.StructField(BUCKET, T.IntegerType())]
-        )
-        stored = self.spark.read.schema(stored_schema).option("basePath", data).parquet(data)
-        return stored.join(newest, ["gen", BUCKET], "left_semi").drop("gen", BUCKET)
+        paths = [f"{self.data_path(r['gen'])}/{BUCKET}={r[BUCKET]}" for r in newest.collect()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def merge(self, rows: DataFrame, cycle: Cycle, version: str, poll: str) -> None:
         """Merges a batch: a row replaces the stored one when it is newer."""
