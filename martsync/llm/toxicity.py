@@ -12,6 +12,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,29 +25,57 @@ from martsync.llm.sampling import held_out, training_rows
 
 TERM_BITS = 18
 FACTORS = 8
-STEM = 5
+#: Lengths of the word beginnings that count as terms, so that inflected and compound words share some.
+STEMS = (3, 4, 5, 6, 7)
+#: Least likelihood-ratio statistic of a term against the label; chance reaches it once in 2000 terms.
+EVIDENCE = 12.0
 WORD = re.compile(r"[^\W\d_]+")
 
 
+@lru_cache(maxsize=1 << 17)
+def word_terms(word: str) -> tuple[int, ...]:
+    """The hashed terms of a word: itself, and its first letters if it is longer."""
+    names = [word, *(f"{word[:n]}*" for n in STEMS if len(word) > n)]
+    return tuple(zlib.crc32(n.encode("utf-8", "replace")) & ((1 << TERM_BITS) - 1) for n in names)
+
+
 def terms(text: str) -> np.ndarray:
-    """The distinct hashed terms of a text: its words, and the first letters of longer ones."""
-    words = set(WORD.findall(text.lower()))
-    words |= {f"{w[:STEM]}*" for w in words if len(w) > STEM}
-    hashed = {zlib.crc32(w.encode("utf-8", "replace")) & ((1 << TERM_BITS) - 1) for w in words}
-    return np.fromiter(sorted(hashed), np.int32, len(hashed))
+    """The distinct hashed terms of a text."""
+    found = set(chain.from_iterable(map(word_terms, set(WORD.findall(text.lower())))))
+    return np.fromiter(sorted(found), np.int32, len(found))
+
+
+def telling_terms(docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Whether each term's share of label 1 differs from the overall share by more than chance.
+
+    Without this choice a model of few labelled texts learns them by their rare words.
+    """
+    size = 1 << TERM_BITS
+    count = np.bincount(np.concatenate([np.zeros(0, np.int32), *docs]), minlength=size)
+    ones = np.bincount(np.concatenate([np.zeros(0, np.int32), *(d for d, y in zip(docs, labels) if y)]), minlength=size)
+    share = labels.mean() if len(labels) else 0.5
+    gain = np.zeros(size)
+    for seen, due in ((ones, count * share), (count - ones, count * (1 - share))):
+        some = seen > 0
+        gain[some] += 2 * seen[some] * np.log(seen[some] / due[some])
+    return gain >= EVIDENCE
 
 
 @dataclass
 class FactorizationMachine:
-    """Weights of single terms and vectors for pairs, over ``1 << TERM_BITS`` hashed terms."""
+    """Weights of single terms and vectors for pairs, over ``1 << TERM_BITS`` hashed terms.
+
+    Terms that are not ``known`` count for nothing.
+    """
 
+    known: np.ndarray
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
 
     def margins(self, docs: list[np.ndarray]) -> np.ndarray:
         """Log odds of each document, given its terms."""
-        return self._parts(*_flat(docs))[0]
+        return self._parts(*_flat([d[self.known[d]] for d in docs]))[0]
 
     def _parts(self, ids: np.ndarray, starts: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = self.vectors[ids]
@@ -69,12 +99,14 @@ def _flat(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.cumsum(sizes) - sizes, sizes**-0.25
 
 
-def train(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 8, rate: float = 0.05, decay: float = 1e-5, batch: int = 256) -> FactorizationMachine:
+def train(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: float = 0.1, decay: float = 1e-5, batch: int = 256) -> FactorizationMachine:
     """Fit by logistic loss with steps that shrink for frequent terms (Adagrad)."""
     order = np.random.default_rng(7)
     size = 1 << TERM_BITS
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
-    model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(size, np.float32), order.normal(0, 0.05, (size, FACTORS)).astype(np.float32))
+    known = telling_terms(docs, labels)
+    docs = [d[known[d]] for d in docs]
+    model = FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(size, np.float32), order.normal(0, 0.05, (size, FACTORS)).astype(np.float32))
     seen_w, seen_v = np.full(size, 1e-3, np.float32), np.full((size, FACTORS), 1e-3, np.float32)
     for _ in range(epochs if len(docs) else 0):
         for rows in np.array_split(order.permutation(len(docs)), max(1, len(docs) // batch)):
