@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -33,15 +33,16 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 @lru_cache(maxsize=1 << 17)
-def word_terms(word: str) -> tuple[int, ...]:
-    """The hashed terms of a word: itself, and its first letters if it is longer."""
-    names = [word, *(f"{word[:n]}*" for n in STEMS if len(word) > n)]
+def word_terms(chunk: str) -> tuple[int, ...]:
+    """The hashed terms of what stands between blanks: its words, and the first letters of longer ones."""
+    words = WORD.findall(chunk)
+    names = words + [f"{word[:n]}*" for word in words for n in STEMS if len(word) > n]
     return tuple(zlib.crc32(n.encode("utf-8", "replace")) & ((1 << TERM_BITS) - 1) for n in names)
 
 
-def terms(text: str) -> np.ndarray:
+def terms(text: str, of_word: Callable[[str], tuple[int, ...]] = word_terms) -> np.ndarray:
     """The distinct hashed terms of a text."""
-    found = set(chain.from_iterable(map(word_terms, set(WORD.findall(text.lower())))))
+    found = set(chain.from_iterable(map(of_word, set(text.lower().split()))))
     return np.fromiter(sorted(found), np.int32, len(found))
 
 
@@ -128,18 +129,18 @@ def train(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: fl
     return model
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> FactorizationMachine:
     """Train on at most ``sample`` labelled documents that are not held out.
 
     The executors turn texts into terms; only these reach Spark's driver.
     """
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def hashed(text: pd.Series) -> pd.Series:
-        return text.map(terms)
+        return text.map(lambda t: terms(t).tobytes())
 
     rows = training_rows(docs, labels, "toxic", sample, hashed(F.coalesce("text", F.lit(""))).alias("terms")).toPandas()
-    return train([np.asarray(t, np.int32) for t in rows["terms"]], rows["label"].to_numpy(np.float32))
+    return train([np.frombuffer(t, np.int32) for t in rows["terms"]], rows["label"].to_numpy(np.float32))
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: FactorizationMachine) -> Column:
@@ -152,8 +153,14 @@ def toxicity_score(spark: SparkSession, text: Column, model: FactorizationMachin
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = set(np.flatnonzero(shared.value.known).tolist())
+
+        @lru_cache(maxsize=1 << 17)
+        def known_terms(chunk: str) -> tuple[int, ...]:
+            return tuple(t for t in word_terms.__wrapped__(chunk) if t in known)
+
         for texts in batches:
-            scores = [shared.value.scores([terms(t) for t in texts[i : i + 1000]]) for i in range(0, len(texts), 1000)]
+            scores = [shared.value.scores([terms(t, known_terms) for t in texts[i : i + 1000]]) for i in range(0, len(texts), 1000)]
             yield pd.Series(np.concatenate([np.zeros(0), *scores]))
 
     return scored(F.coalesce(text, F.lit("")))
