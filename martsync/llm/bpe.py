@@ -8,6 +8,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORDS_AT_ONCE = 20_000
-WORDS_KEPT = 400_000
+TEXT_WORDS_AT_ONCE = 500_000
+WORDS_KEPT = 600_000
+#: Tells a special token from a chunk that only looks like one once it is lower-cased. No chunk has it.
+SPECIAL = "\n"
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -52,6 +56,7 @@ class WordBpe:
         end = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in {**self.vocabulary, **self.special}.items()}
+        self.numbers = {i: str(i) for i in self.names}
         self.cuts = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         splits = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.words = regex.compile(splits[0], regex.V0)
@@ -67,12 +72,14 @@ class WordBpe:
         self.pairs, self.ranks, self.made = (left * self.size + right)[order], order, made[order]
         self.known: dict[str, tuple[int, str, str]] = {}
 
-    def merged(self, words: list[bytes]) -> list[np.ndarray]:
+    def merged(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of each word.
 
         The symbols of all words lie in one array. Every round looks up the rank of
         each neighbouring pair by binary search and merges, in each word, its lowest.
         """
+        if not words:
+            return []
         lengths = np.array([len(w) for w in words])
         raw = np.frombuffer(b"".join(words), np.uint8)
         ids, word = self.inner[raw], np.repeat(np.arange(len(words)), lengths)
@@ -97,41 +104,61 @@ class WordBpe:
             stay[hit + 1] = False
             ids, word = ids[stay], word[stay]
         at, tokens = (np.concatenate(x) for x in zip(*done))
-        order = np.argsort(at, kind="stable")
-        return np.split(tokens[order], np.cumsum(np.bincount(at, minlength=len(words)))[:-1])
+        flat = tokens[np.argsort(at, kind="stable")].tolist()
+        stops = np.cumsum(np.bincount(at, minlength=len(words))).tolist()
+        return [flat[start:stop] for start, stop in zip([0, *stops], stops)]
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode the words not met before and remember them: count, ids and tokens as text."""
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
+    def learn(self, chunks: Iterable[str]) -> None:
+        """Encode the chunks not met before and remember them: count, ids and tokens as text."""
+        new = list(dict.fromkeys(c for c in chunks if c not in self.known))
         for at in range(0, len(new), WORDS_AT_ONCE):
-            some = new[at : at + WORDS_AT_ONCE]
-            for word, ids in zip(some, self.merged([w.encode() for w in some])):
-                ids = ids.tolist()
-                self.known[word] = len(ids), " ".join(map(str, ids)), " ".join(self.names[i] for i in ids)
+            some = list(map(self.words.findall, new[at : at + WORDS_AT_ONCE]))
+            tokens = iter(self.merged([w.encode() for words in some for w in words]))
+            for chunk, words in zip(new[at:], some):
+                ids = list(chain.from_iterable(islice(tokens, len(words))))
+                self.known[chunk] = len(ids), " ".join(map(self.numbers.__getitem__, ids)), " ".join(map(self.names.__getitem__, ids))
 
     def split(self, text: str) -> list[str]:
-        """Words and special tokens of a text, in order."""
+        """Special tokens of a text and the chunks between blanks, in order.
+
+        A chunk may hold several words, never part of one.
+        """
         out: list[str] = []
         for part in self.cuts.split(text) if self.cuts else [text]:
             if part in self.special:
-                out.append(part)
+                out.append(SPECIAL + part)
             elif part:
                 # A final sigma is lower-cased like any other.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += self.words.findall(plain)
+                out += filter(None, plain.replace("\n", " ").split(" "))
         return out
 
     def encoded(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
-        """For each text the number of tokens, their ids and the decoded text, spaces between."""
+        """For each text the number of tokens, their ids and the decoded text, spaces between.
+
+        Texts are taken together until they hold enough words for a merge round to pay.
+        """
+        held: list[list[str]] = []
+        count = 0
+        for text in texts:
+            held.append(self.split(text))
+            count += len(held[-1])
+            if count >= TEXT_WORDS_AT_ONCE:
+                yield from self.joined(held)
+                held, count = [], 0
+        yield from self.joined(held)
+
+    def joined(self, texts: list[list[str]]) -> Iterator[tuple[int, str, str]]:
+        """What ``encoded`` gives for each text, from its chunks."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         for name, i in self.special.items():
-            self.known[name] = 1, str(i), name
-        for text in texts:
-            words = self.split(text)
-            self.learn(words)
-            if words:
-                counts, ids, tokens = zip(*map(self.known.__getitem__, words))
+            self.known[SPECIAL + name] = 1, str(i), name
+        self.learn(chain.from_iterable(texts))
+        for chunks in texts:
+            found = [k for k in map(self.known.__getitem__, chunks) if k[0]]
+            if found:
+                counts, ids, tokens = zip(*found)
                 yield sum(counts), " ".join(ids), " ".join(tokens)
             else:
                 yield 0, "", ""
