@@ -21,10 +21,17 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wall_clock(value: _dt.datetime | str) -> Column:
+    """A fixed wall-clock time, the same in every session time zone.
+
+    The literal is made from text: a Python datetime would pass through the zone.
+    """
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def poll_time(batch_id: Column | str = "batch_id") -> Column:
     """Wall-clock time of the poll that delivered ``batch_id``."""
-    epoch = F.lit(_dt.datetime.fromisoformat(POLL_EPOCH)).cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=_c(batch_id) * F.lit(POLL_SECONDS))
+    return wall_clock(POLL_EPOCH) + F.make_dt_interval(secs=_c(batch_id) * F.lit(POLL_SECONDS))
 
 
 def effective_version(
@@ -53,11 +60,9 @@ def local_now(zone: str, instant: _dt.datetime | None = None) -> Column:
     ``instant`` pins the clock (a naive value is read as UTC), so tests repeat.
     """
     if instant is None:
-        now = F.convert_timezone(F.lit(zone), F.current_timestamp())
+        now = F.convert_timezone(None, F.lit(zone), F.current_timestamp())
     else:
         if instant.tzinfo is not None:
             instant = instant.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        now = F.convert_timezone(
-            F.lit("UTC"), F.lit(zone), F.lit(instant).cast("timestamp_ntz")
-        )
+        now = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock(instant))
     return whole_seconds(now)

@@ -8,6 +8,7 @@ source, and audit polls that a strict greater-than-mark extract would miss.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping
 from functools import reduce
 
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martsync.functions.running import running_max
-from martsync.functions.time import poll_time
+from martsync.functions.time import poll_time, whole_seconds
 from martsync.operators.conform import REASON
 from martsync.operators.versions import key_text, read_latest_spec, with_key
-from martsync.specs import SPECS
+from martsync.specs import SPECS, TableSpec
 
 COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
@@ -181,29 +182,56 @@ def batch_watermarks(batches: DataFrame, previous: str | None = None) -> DataFra
     return out
 
 
+def _prior_marks(df: DataFrame, s: TableSpec) -> DataFrame:
+    """Each poll that follows a stamped one, with the largest stamp before it."""
+    marks = df.groupBy(s.poll).agg(F.max(s.version).alias("max_updated_at"))
+    marks = marks.select(F.lit(s.name).alias("table_name"), "*")
+    marks = running_max(marks, ["table_name"], s.poll, "max_updated_at", "prior_mark", inclusive=False)
+    return marks.where(F.col("prior_mark").isNotNull()).select("table_name", s.poll, "prior_mark")
+
+
+def _late_stamps(rows: DataFrame, marks: DataFrame, s: TableSpec) -> DataFrame:
+    """Stamps at or below their poll's prior mark, with the number of rows that have them.
+
+    Rows are counted per poll and stamp first, so a snapshot of any size joins as
+    a few counts.
+    """
+    stamps = rows.groupBy(s.poll, s.version).agg(F.count(F.lit(1)).alias("n"))
+    late = stamps.join(marks, s.poll).where(F.col(s.version) <= F.col("prior_mark"))
+    return late.withColumnRenamed(s.poll, "batch_id")
+
+
 def late_rows(df: DataFrame, table: str) -> DataFrame:
     """Polls holding rows stamped at or below the mark of all earlier polls.
 
     A strict ``updated_at > mark`` extract would have missed those rows.
     """
     s = SPECS[table]
-    marks = df.groupBy(s.poll).agg(F.max(s.version).alias("max_updated_at"))
-    marks = marks.select(F.lit(table).alias("table_name"), "*")
-    marks = running_max(
-        marks, ["table_name"], s.poll, "max_updated_at", "prior_mark", inclusive=False
-    ).select(s.poll, "prior_mark")
-    j = df.select(s.poll, s.version).join(marks, s.poll)
     return (
-        j.where(F.col(s.version) <= F.col("prior_mark"))
-        .groupBy(s.poll, "prior_mark")
-        .agg(F.count(F.lit(1)).alias("late_rows"), F.min(s.version).alias("oldest_late"))
-        .select(
-            F.lit(table).alias("table_name"),
-            F.col(s.poll).alias("batch_id"),
-            "prior_mark",
-            "late_rows",
-            "oldest_late",
-        )
+        _late_stamps(df, _prior_marks(df, s), s)
+        .groupBy("table_name", "batch_id", "prior_mark")
+        .agg(F.sum("n").alias("late_rows"), F.min(s.version).alias("oldest_late"))
+    )
+
+
+def look_back_recovery(df: DataFrame, table: str, look_back: _dt.timedelta) -> DataFrame:
+    """Per poll, the late rows that re-reading ``look_back`` below the mark recovers, and the rest.
+
+    A row delivered several times counts once, at its first poll. Rows are
+    compared as they land: timestamps other than the version cut to whole seconds.
+    """
+    s = SPECS[table]
+    as_landed = [
+        whole_seconds(name).alias(name) if kind == "timestamp_ntz" and name != s.version else F.col(name)
+        for name, kind in df.dtypes if name != s.poll
+    ]
+    first = df.select(*as_landed, s.poll).groupBy(*[c for c in df.columns if c != s.poll]).agg(F.min(s.poll).alias(s.poll))
+    within = F.col(s.version) > F.col("prior_mark") - F.lit(look_back)
+    return (
+        _late_stamps(first, _prior_marks(df, s), s)
+        .groupBy("table_name", "batch_id", "prior_mark")
+        .agg(F.sum(F.when(within, F.col("n")).otherwise(0)).alias("recovered_rows"),
+             F.sum(F.when(within, 0).otherwise(F.col("n"))).alias("missed_rows"))
     )
 
 

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martsync.functions.time import local_now
 from martsync.operators import checks
+from martsync.operators.conform import touch_on_update as _touch
 from martsync.operators.versions import read_latest_spec
 from martsync.sources.feeds import read_feed, read_feeds
 from martsync.specs import KEYED_TABLES, SPECS
@@ -16,6 +18,8 @@ from martsync.streaming.extract import incremental_extract as _extract
 
 EXTRACT_AFTER = _dt.datetime(2025, 6, 1)
 EXTRACT_UPTO = _dt.datetime(2025, 6, 2)
+LOOK_BACK = _dt.timedelta(minutes=30)
+UPDATE_AT = _dt.datetime(2026, 8, 14, 3, tzinfo=_dt.timezone.utc)
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +48,18 @@ def late_row_audit(spark: SparkSession, root: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def look_back_recovery(spark: SparkSession, root: str, look_back: _dt.timedelta = LOOK_BACK) -> DataFrame:
+    """How many of the rows that a strict mark misses a look-back poll recovers."""
+    frames = [checks.look_back_recovery(df, n, look_back) for n, df in read_feeds(spark, root).items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def touch_on_update(spark: SparkSession, root: str, instant: _dt.datetime = UPDATE_AT, zone: str = "Asia/Jakarta") -> DataFrame:
+    """Current orders after one update cancels the unavailable ones and stamps every order it matches."""
+    closed = F.col("order_status").isin("unavailable", "canceled")
+    return _touch(latest_shop_orders(spark, root), closed, {"order_status": F.lit("canceled")}, local_now(zone, instant))
+
+
 def incremental_extract(
     spark: SparkSession,
     root: str,

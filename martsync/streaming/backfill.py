@@ -5,47 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsync.operators.conform import translate_field_names
+from martsync.specs import TableSpec
 from martsync.streaming.store import LandingStore
-from martsync.streaming.sync import Cycle, _write_partition
-from martsync.streaming import upkeep
+from martsync.streaming.sync import Cycle, RetryPolicy, land_cycle
 
 
-def backfill(store: LandingStore, table: str, snapshot: DataFrame) -> DataFrame:
-    """Empties the table and its mark, then lands ``snapshot`` as one new poll.
+def _as_read(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Landing types; the values stay as the snapshot read them."""
+    return rows.select(*[F.col(c.name).cast(c.landing_type).alias(c.name) for c in spec.all_columns])
+
+
+def backfill(store: LandingStore, table: str, snapshot: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Replaces the table and its mark by ``snapshot``, landed as one new poll.
 
     The new poll number follows the largest one landed so far, and the new
-    mark is the largest stamp loaded. Rows keep the values the snapshot read
-    (only types are conformed); later polls resume after the new poll.
+    mark is the largest stamp loaded; later polls resume after both. Rows that
+    may not land go to quarantine. The log entry written last swaps table, mark
+    and poll at once: until then, and for good if the load fails, readers see
+    the old table.
     """
-    from martsync.operators.checks import batch_metrics
-    from martsync.operators.conform import REASON, reject_reason
-    from martsync.functions.running import running_max
-    import datetime as _dt
-
     spec = store.spec(table)
     _, hi, _ = store.progress(table)
     source_max = snapshot.agg(F.max(spec.poll).alias("m")).first()["m"]
-    new_batch = max(x for x in (hi, source_max, -1) if x is not None) + 1
-    rows = translate_field_names(snapshot, spec).withColumn(spec.poll, F.lit(new_batch).cast("long"))
-    upkeep.reset(store, table)
-    cyc = Cycle(table, hi if hi is not None else -1, hi if hi is not None else -1, new_batch)
-    tagged = rows.withColumn(REASON, reject_reason(spec)).persist()
-    try:
-        ok = tagged.where(F.col(REASON).isNull()).select(
-            *[F.col(c.name).cast(c.landing_type).alias(c.name) for c in spec.all_columns]
-        )
-        _write_partition(ok.withColumn("cycle", F.lit(cyc.cycle).cast("long")), store.cycles_path(table))
-        m = batch_metrics(tagged, table)
-        m = running_max(m, ["table_name"], "batch_id", "max_updated_at", "watermark")
-        log = m.select(
-            "*",
-            F.lit(cyc.lo).cast("long").alias("cycle_lo"),
-            F.lit(cyc.hi).cast("long").alias("cycle_hi"),
-            F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("committed_at"),
-            F.lit(cyc.cycle).cast("long").alias("cycle"),
-        )
-        store.write_log(table, log)
-    finally:
-        tagged.unpersist()
+    last = max(x for x in (hi, source_max, -1) if x is not None)
+    rows = snapshot.withColumn(spec.poll, F.lit(last + 1).cast("long"))
+    cycle = Cycle(table, store.next_cycle(table), last, last + 1, resets=True)
+    land_cycle(store, spec, rows, cycle, None, retry, conform=_as_read)
     return store.landing(table, spec)

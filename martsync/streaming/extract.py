@@ -7,9 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _ts(v):
-    return F.lit(v).cast("timestamp_ntz") if isinstance(v, _dt.datetime) else v
+from martsync.functions.time import wall_clock, whole_seconds
 
 
 def incremental_extract(
@@ -26,9 +24,9 @@ def incremental_extract(
     """
     cond = F.col(column).isNotNull()
     if after is not None:
-        cond = cond & (F.col(column) > _ts(after))
+        cond = cond & (F.col(column) > wall_clock(after))
     if upto is not None:
-        cond = cond & (F.col(column) <= _ts(upto))
+        cond = cond & (F.col(column) <= wall_clock(upto))
     return df.where(cond)
 
 
@@ -46,6 +44,8 @@ def look_back_extract(
     Re-reads the rows stamped in ``(after - look_back, upto]`` and drops those
     the landing copy already holds, matched on ``match`` (every column of
     ``df`` but the poll stamp ``batch_id`` by default, NULL matching NULL).
+    Values are compared as they land: in landing types, timestamps cut to whole
+    seconds.
     Both sides are bounded to the look-back window before the anti-join, so
     its cost follows the window, not the table.
     """
@@ -54,5 +54,7 @@ def look_back_extract(
     fresh = incremental_extract(df, column, lo, upto)
     seen = incremental_extract(landed.select(*cols), column, lo, upto).distinct()
     seen = seen.select(*[F.col(c).alias(f"__seen_{c}") for c in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"__seen_{c}")) for c in cols]
+    types = dict(landed.dtypes)
+    as_landed = {c: whole_seconds(c) if types[c] == "timestamp_ntz" else F.col(c).cast(types[c]) for c in cols}
+    cond = [v.eqNullSafe(F.col(f"__seen_{c}")) for c, v in as_landed.items()]
     return fresh.join(seen, cond, "left_anti")

@@ -9,6 +9,7 @@ time, an item that lands before its order is counted once the order lands.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,50 +29,53 @@ class LiveMart:
         self.name = name
         self.mart = mart
         self.tables = tables
-        self.version = 0
-        self.flags = threading.Lock()
+        self.started = 0
+        self.finished = 0
         self.running = False
-        self.pending = False
-
-    def path(self, version: int) -> str:
-        return f"{self.store.root}/marts/{self.name}/v={version}"
+        self.turn = threading.Condition()
+        self.current: str | None = None
 
     def _snapshot(self) -> None:
-        self.version += 1
+        # A new folder each time: an earlier run or a crash may have left others.
+        path = f"{self.store.root}/marts/{self.name}/{uuid.uuid4().hex}"
         current = current_tables({t: self.store.landing(t) for t in self.tables})
-        self.mart(current).write.mode("errorifexists").parquet(self.path(self.version))
-        self.spark.read.parquet(self.path(self.version)).createOrReplaceTempView(
-            f"view_{self.name}"
-        )
+        self.mart(current).write.mode("errorifexists").parquet(path)
+        self.spark.read.parquet(path).createOrReplaceTempView(f"view_{self.name}")
+        self.current = path
 
     def refresh(self, *_args) -> None:
-        """Stores a snapshot that covers every cycle committed so far.
+        """Returns once the mart holds every cycle committed before the call.
 
-        Commits that arrive while a snapshot is being computed are folded into
-        one further snapshot, taken by the thread already refreshing, so
-        tables committing side by side do not queue one full refresh each.
+        Only a snapshot begun after the call is sure to hold them. Callers that
+        arrive while one is being computed wait for the next, which serves all of
+        them, so tables committing side by side do not queue one refresh each.
         """
-        with self.flags:
-            if self.running:
-                self.pending = True
-                return
-            self.running = True
-        try:
-            while True:
-                with self.flags:
-                    self.pending = False
-                self._snapshot()
-                with self.flags:
-                    if not self.pending:
-                        self.running = False
-                        return
-        except BaseException:
-            with self.flags:
-                self.running = False
-            raise
+        with self.turn:
+            due = self.started + 1
+            while self.finished < due:
+                if self.running:
+                    self.turn.wait()
+                    continue
+                self.running = True
+                self.started += 1
+                own = self.started
+                self.turn.release()
+                try:
+                    self._snapshot()
+                except BaseException:
+                    own = self.finished
+                    raise
+                finally:
+                    self.turn.acquire()
+                    self.finished = own
+                    self.running = False
+                    self.turn.notify_all()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(self.version))
+        """The newest snapshot; one is made first if this process has none."""
+        if self.current is None:
+            self.refresh()
+        return self.spark.read.parquet(self.current)
 
 
 def live_mart(

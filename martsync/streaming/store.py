@@ -4,7 +4,7 @@ generations, all as Parquet under one root folder.
 Layout per table::
 
     landing/<table>/cycles/cycle=<c>/     rows landed by one sync cycle
-    landing/<table>/compacted/gen=<g>/    a rewrite of the table (compaction)
+    landing/<table>/compacted/<folder>/   a rewrite of the table (compaction)
     quarantine/<table>/cycle=<c>/         rejected rows, whole, with a reason
     log/<table>/cycle=<c>/                one row per poll of the cycle
     generations/<table>/gen=<g>/          which cycles a rewrite replaces
@@ -15,7 +15,8 @@ Layout per table::
 A cycle's data is written with dynamic partition overwrite, so writing the
 same cycle again replaces it. The log row is written last and commits the
 cycle: readers see only committed cycles, so a failed or repeated attempt is
-never visible and never doubles a batch.
+never visible and never doubles a batch. Cycles of a table are numbered 0, 1,
+2, ... whoever writes them: polls, change files or a backfill.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("watermark", T.TimestampNTZType()),
         T.StructField("cycle_lo", T.LongType()),
         T.StructField("cycle_hi", T.LongType()),
+        T.StructField("source_epoch", T.LongType()),
+        T.StructField("resets", T.BooleanType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("cycle", T.LongType()),
     ]
@@ -54,7 +57,7 @@ GEN_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("covers_cycle", T.LongType()),
         T.StructField("kind", T.StringType()),
-        T.StructField("reset_mark", T.BooleanType()),
+        T.StructField("folder", T.StringType()),
         T.StructField("gen", T.LongType()),
     ]
 )
@@ -99,8 +102,8 @@ class LandingStore:
     def cycles_path(self, table: str) -> str:
         return f"{self.root}/landing/{table}/cycles"
 
-    def compacted_path(self, table: str, gen: int) -> str:
-        return f"{self.root}/landing/{table}/compacted/gen={gen}"
+    def compacted_path(self, table: str, folder: str) -> str:
+        return f"{self.root}/landing/{table}/compacted/{folder}"
 
     def quarantine_path(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"
@@ -160,24 +163,19 @@ class LandingStore:
         return reduce(lambda a, b: a.unionByName(b), [self.log(t) for t in tables])
 
     def progress(self, table: str) -> tuple[int | None, int | None, object]:
-        """(last committed cycle, its upper batch id, the current watermark).
-
-        A reset (backfill) clears the watermark of the cycles it replaced.
-        """
-        if not path_exists(self.spark, self.log_path(table)):
-            return None, None, None
-        gen = self.latest_generation(table)
-        floor = None
-        if gen is not None and gen["reset_mark"]:
-            floor = gen["covers_cycle"]
-        wm = F.col("watermark")
-        if floor is not None:
-            wm = F.when(F.col("cycle") > F.lit(floor), wm)
+        """(last committed cycle, the largest poll landed, the current watermark)."""
         row = self.log(table).agg(
-            F.max("cycle").alias("c"), F.max("cycle_hi").alias("hi"), F.max(wm).alias("w")
+            F.max("cycle").alias("c"),
+            F.max("cycle_hi").alias("hi"),
+            F.max(F.struct("cycle", "watermark"))["watermark"].alias("w"),
         ).first()
         return row["c"], row["hi"], row["w"]
 
+    def next_cycle(self, table: str) -> int:
+        """The number of the cycle that follows the last committed one."""
+        committed, _, _ = self.progress(table)
+        return 0 if committed is None else committed + 1
+
     def write_log(self, table: str, rows: DataFrame) -> None:
         """Commits a cycle: its poll records, written as one small file."""
         rows.select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").option(
@@ -198,69 +196,46 @@ class LandingStore:
         ).parquet(self.attempts_path(table))
 
     # generations
-    def latest_generation(self, table: str):
-        if not path_exists(self.spark, self.generations_path(table)):
-            return None
-        rows = (
-            self._read(self.generations_path(table), GEN_SCHEMA)
-            .orderBy(F.col("gen").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0].asDict() if rows else None
-
-    def commit_generation(
-        self, table: str, gen: int, covers_cycle: int | None, kind: str, reset_mark: bool = False
-    ) -> None:
-        df = self.spark.createDataFrame(
-            [(table, covers_cycle if covers_cycle is not None else -2, kind, reset_mark, gen)],
-            GEN_SCHEMA,
-        )
+    def generations(self, table: str) -> DataFrame:
+        """Committed rewrites of a table."""
+        return self._read(self.generations_path(table), GEN_SCHEMA)
+
+    def latest_generation(self, table: str, since: int = 0, upto: int | None = None):
+        """The newest rewrite whose last covered cycle lies between ``since`` and ``upto``."""
+        gens = self.generations(table).where(F.col("covers_cycle") >= since)
+        if upto is not None:
+            gens = gens.where(F.col("covers_cycle") <= upto)
+        row = gens.orderBy(F.col("covers_cycle").desc(), F.col("gen").desc()).first()
+        return row.asDict() if row else None
+
+    def commit_generation(self, table: str, gen: int, covers_cycle: int, kind: str, folder: str) -> None:
+        df = self.spark.createDataFrame([(table, covers_cycle, kind, folder, gen)], GEN_SCHEMA)
         df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "gen"
         ).parquet(self.generations_path(table))
 
     # reads
-    def landing(self, table: str, spec: TableSpec | None = None) -> DataFrame:
-        """The landing table as readers see it: the latest rewrite plus the
-        committed cycles after it, in landing types."""
+    def landing(self, table: str, spec: TableSpec | None = None, upto: int | None = None) -> DataFrame:
+        """The landing table as readers see it, or as it was after cycle ``upto``.
+
+        The latest rewrite plus the committed cycles after it, in landing types.
+        A backfill starts the table anew: what was landed before it is not read.
+        """
         s = spec or self.spec(table)
         schema = s.landing_schema()
-        committed, _, _ = self.progress(table)
-        gen = self.latest_generation(table)
-        parts = []
-        floor = None
-        if gen is not None:
-            floor = gen["covers_cycle"]
-            if gen["kind"] != "empty":
-                parts.append(self._read(self.compacted_path(table, gen["gen"]), schema))
-        if committed is not None:
-            cycle_schema = T.StructType(schema.fields + [T.StructField("cycle", T.LongType())])
-            if floor is None:
-                cyc = self._read(self.cycles_path(table), cycle_schema).where(
-                    F.col("cycle") <= F.lit(committed)
-                )
-                parts.append(cyc.select(*s.names))
-            else:
-                # After a rewrite only the cycles it does not cover are read,
-                # by the folder names the log gives, so the folders of older
-                # cycles are never listed again.
-                landed = (
-                    self.log(table)
-                    .where((F.col("cycle") > F.lit(floor)) & (F.col("cycle") <= F.lit(committed)))
-                    .groupBy("cycle")
-                    .agg(F.sum("rows_landed").alias("n"))
-                    .where(F.col("n") > 0)
-                    .collect()
-                )
-                if landed:
-                    base = self.cycles_path(table)
-                    cyc = (
-                        self.spark.read.schema(cycle_schema)
-                        .option("basePath", base)
-                        .parquet(*[f"{base}/cycle={r['cycle']}" for r in landed])
-                    )
-                    parts.append(cyc.select(*s.names))
+        log = self.log(table)
+        if upto is not None:
+            log = log.where(F.col("cycle") <= upto)
+        start = log.where("resets").agg(F.max("cycle").alias("c")).first()["c"] or 0
+        gen = self.latest_generation(table, start, upto)
+        after = gen["covers_cycle"] if gen else start - 1
+        parts = [self._read(self.compacted_path(table, gen["folder"]), schema)] if gen else []
+        # Cycles are read by the folder names the log gives, so neither older
+        # cycles nor what a failed attempt left behind is ever listed.
+        landed = log.where(F.col("cycle") > after).groupBy("cycle").agg(F.sum("rows_landed").alias("n")).where("n > 0")
+        paths = [f"{self.cycles_path(table)}/cycle={r['cycle']}" for r in landed.select("cycle").collect()]
+        if paths:
+            parts.append(self.spark.read.schema(schema).parquet(*paths))
         if not parts:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), parts).select(*s.names)
@@ -269,15 +244,12 @@ class LandingStore:
         """Committed rejected rows of a table, whole, with their reason."""
         from martsync.operators.conform import REASON
 
-        s = SPECS[table]
+        s = self.spec(table)
         schema = s.feed_schema().add(T.StructField(REASON, T.StringType())).add(
             T.StructField("cycle", T.LongType())
         )
-        committed, _, _ = self.progress(table)
-        q = self._read(self.quarantine_path(table), schema)
-        if committed is None:
-            return q.limit(0).drop("cycle")
-        return q.where(F.col("cycle") <= F.lit(committed)).drop("cycle")
+        rejecting = self.log(table).where("rows_rejected > 0").select("cycle").distinct()
+        return self._read(self.quarantine_path(table), schema).join(rejecting, "cycle", "left_semi").drop("cycle")
 
     def attempts(self, table: str) -> DataFrame:
         return self._read(self.attempts_path(table), ATTEMPT_SCHEMA)

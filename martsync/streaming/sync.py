@@ -28,10 +28,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
 
 from martsync.functions.running import running_max
+from martsync.functions.time import wall_clock
 from martsync.operators.checks import batch_metrics
 from martsync.operators.conform import REASON, conform_types, translate_field_names, with_reject_reason
 from martsync.specs import TableSpec
@@ -63,10 +63,18 @@ FaultHook = Callable[[str, int, int, str], None]
 
 @dataclasses.dataclass
 class Cycle:
+    """One write to a table: polls above ``lo`` up to ``hi``.
+
+    ``epoch`` is the micro-batch of a file stream that it holds. A cycle that
+    ``resets`` replaces all that was landed before it.
+    """
+
     table: str
     cycle: int
     lo: int
     hi: int
+    epoch: int | None = None
+    resets: bool = False
 
 
 class PolledSource:
@@ -117,7 +125,7 @@ def _metrics_with_watermark(tagged: DataFrame, spec: TableSpec, previous) -> Dat
     if previous is not None:
         m = m.withColumn(
             "watermark",
-            F.greatest(F.col("watermark"), F.lit(previous).cast(T.TimestampNTZType())),
+            F.greatest(F.col("watermark"), wall_clock(previous)),
         )
     return m
 
@@ -131,6 +139,7 @@ def land_cycle(
     retry: RetryPolicy = RetryPolicy(),
     fault: FaultHook | None = None,
     sort_output: bool = True,
+    conform: Callable[[DataFrame, TableSpec], DataFrame] = conform_types,
 ) -> DataFrame:
     """Conforms, lands, quarantines and commits one cycle's delivered rows.
 
@@ -140,7 +149,7 @@ def land_cycle(
     """
     tagged = with_reject_reason(translate_field_names(rows, spec), spec).persist()
     try:
-        ok = conform_types(tagged.where(F.col(REASON).isNull()), spec)
+        ok = conform(tagged.where(F.col(REASON).isNull()), spec)
         if sort_output and spec.sort_key:
             ok = ok.sortWithinPartitions(*spec.sort_key)
         rejected = tagged.where(F.col(REASON).isNotNull())
@@ -149,6 +158,8 @@ def land_cycle(
             "*",
             F.lit(cycle.lo).cast("long").alias("cycle_lo"),
             F.lit(cycle.hi).cast("long").alias("cycle_hi"),
+            F.lit(cycle.epoch).cast("long").alias("source_epoch"),
+            F.lit(cycle.resets).alias("resets"),
             F.lit(now).alias("committed_at"),
             F.lit(cycle.cycle).cast("long").alias("cycle"),
         )
@@ -172,7 +183,7 @@ def land_cycle(
                 wait = 0.0 if last else retry.wait(attempt)
                 store.record_attempt(
                     spec.name, cycle.cycle, attempt, "failed" if last else "retrying",
-                    f"{type(e).__name__}: {e}"[:1000], wait,
+                    f"{type(e).__name__}: {e}", wait,
                 )
                 if last:
                     raise SyncError(
@@ -230,7 +241,7 @@ class TableSync:
         )
         if bound is None:
             return False
-        cyc = Cycle(self.table, after, after, bound)
+        cyc = Cycle(self.table, 0 if committed is None else committed + 1, after, bound)
         log = land_cycle(
             self.store, spec, self.source.window(after, bound), cyc, watermark,
             self.options.retry, self.options.fault,

@@ -10,6 +10,7 @@ visible on top of it, so no batch is lost or doubled.
 from __future__ import annotations
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,8 @@ DEFAULT_ROWS_PER_FILE = 5_000_000
 
 
 def _next_gen(store: LandingStore, table: str) -> int:
-    g = store.latest_generation(table)
-    return 1 if g is None else g["gen"] + 1
+    last = store.generations(table).agg(F.max("gen").alias("gen")).first()["gen"]
+    return 1 if last is None else last + 1
 
 
 def _row_estimate(store: LandingStore, table: str) -> int:
@@ -47,21 +48,25 @@ def rewrite(
     """
     spec = store.spec(table)
     committed, _, _ = store.progress(table)
-    current = store.landing(table, spec)
+    if committed is None:
+        return store.landing(table, spec)
+    # The same cycle bounds what is read and what the rewrite covers, so one
+    # committed meanwhile is neither lost nor read twice.
+    current = store.landing(table, spec, upto=committed)
     rows = transform(current) if transform else current
     n_files = max(1, math.ceil(_row_estimate(store, table) / rows_per_file))
     key = list(spec.sort_key) or spec.names[:1]
     # Ranges also split on version and poll, so the versions of one hot key
     # spread over several files instead of one task taking them all.
     order = key + [c for c in (spec.version, spec.poll) if c in rows.columns and c not in key]
-    gen = _next_gen(store, table)
+    folder = uuid.uuid4().hex  # a new one for each attempt: an earlier crash may have left files
     (
         rows.repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)
         .write.mode("errorifexists")
-        .parquet(store.compacted_path(table, gen))
+        .parquet(store.compacted_path(table, folder))
     )
-    store.commit_generation(table, gen, committed, kind)
+    store.commit_generation(table, _next_gen(store, table), committed, kind, folder)
     return store.landing(table, spec)
 
 
@@ -98,12 +103,6 @@ def deduplicate(store: LandingStore, table: str, **kw) -> DataFrame:
     return rewrite(store, table, lambda df: collapse_identical(df, spec.poll), "deduplicated", **kw)
 
 
-def reset(store: LandingStore, table: str) -> None:
-    """Empties the table and its watermark; the next cycle starts afresh."""
-    committed, _, _ = store.progress(table)
-    store.commit_generation(table, _next_gen(store, table), committed, "empty", reset_mark=True)
-
-
 def evolve_schema(store: LandingStore, table: str, column: str, type_ddl: str = "string"):
     """Adds a nullable column at the end; existing files read it as NULL."""
     return store.add_column(table, column, type_ddl)

@@ -9,6 +9,8 @@ cycle costs the size of the buckets it touches, not of the whole table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
         T.StructField("covers_cycle", T.LongType()),
         T.StructField("upper_batch", T.LongType()),
+        T.StructField("folder", T.StringType()),
         T.StructField("gen", T.LongType()),
     ]
 )
@@ -44,8 +47,8 @@ class CurrentStateTable:
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
-    def data_path(self, gen: int) -> str:
-        return f"{self.root}/data/gen={gen}"
+    def data_path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"
 
     def manifest(self) -> DataFrame:
         if not path_exists(self.spark, self.manifest_path):
@@ -67,10 +70,10 @@ class CurrentStateTable:
         bucket, and only those folders are read: older generations are never
         listed, however many cycles have run.
         """
-        newest = self.manifest().groupBy(BUCKET).agg(F.max("gen").alias("gen"))
+        newest = self.manifest().groupBy(BUCKET).agg(F.max_by("folder", "gen").alias("folder"))
         if only_buckets is not None:
             newest = newest.where(F.col(BUCKET).isin(only_buckets))
-        paths = [f"{self.data_path(r['gen'])}/{BUCKET}={r[BUCKET]}" for r in newest.collect()]
+        paths = [f"{self.data_path(r['folder'])}/{BUCKET}={r[BUCKET]}" for r in newest.collect()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -86,11 +89,12 @@ class CurrentStateTable:
                 return
             stored = self.read(touched).withColumn(BUCKET, self._bucket_of())
             merged = read_latest(stored.unionByName(batch), self.key, version, poll)
+            folder = uuid.uuid4().hex  # a new one for each attempt: an earlier crash may have left files
             merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(
-                self.data_path(gen)
+                self.data_path(folder)
             )
             self.spark.createDataFrame(
-                [(b, cycle.cycle, cycle.hi, gen) for b in touched], MANIFEST_SCHEMA
+                [(b, cycle.cycle, cycle.hi, folder, gen) for b in touched], MANIFEST_SCHEMA
             ).coalesce(1).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("gen").parquet(self.manifest_path)

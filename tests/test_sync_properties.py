@@ -186,7 +186,7 @@ def test_live_mart_folds_concurrent_refreshes(spark, orders):
         time.sleep(0.05)
     for t in threads:
         t.join()
-    assert 2 <= live.version < 4
+    assert 2 <= live.finished < 4
     assert live.read().first()["count"] == orders.select(*SPECS["shop_orders"].key).distinct().count()
 
 
