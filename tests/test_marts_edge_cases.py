@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from martsync.operators import marts as M
+from martsync.plans import marts as plans
+from martsync.session import new_run_dir
 from martsync.specs import SPECS
 
 
@@ -127,3 +129,35 @@ def test_lookup_of_a_day_without_sales_gives_no_row(tables):
 def test_top_k_keeps_order_and_caps(tables):
     got = [r.category_name for r in M.top_k(M.category_sales(tables), 2).collect()]
     assert got == ["alpha", "cat_b"]
+
+
+@pytest.fixture()
+def feeds(spark, tables):
+    """The tables as a feed folder, with a later version of one item that costs 10.00 more."""
+    item = tables["order_items"].where("order_id = 'o1' and order_item_id = 1")
+    newer = item.selectExpr(*[
+        {"price": "cast(price + 10 as decimal(10,2)) price", "batch_id": "batch_id + 1 batch_id",
+         "updated_at": "updated_at + interval 1 hour updated_at"}.get(c, c) for c in item.columns])
+    root = new_run_dir(spark, "made-up-feeds")
+    for name, rows in {**tables, "order_items": tables["order_items"].unionByName(newer)}.items():
+        rows.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_state_marts_over_all_and_current_rows(spark, feeds):
+    every = {tuple(r) for r in plans.sales_by_customer_state(spark, feeds).collect()}
+    assert every == {("SP", 1, 2, Decimal("290.00")), (None, 1, 1, Decimal("20.00"))}
+    current = {tuple(r) for r in plans.sales_by_state_latest(spark, feeds).collect()}
+    assert current == {("SP", 1, 2, Decimal("190.00")), (None, 1, 1, Decimal("20.00"))}
+
+
+def test_totals_are_those_of_the_delivered_items(spark, feeds):
+    # 110 + 50 + 30 + 20 + 7; the order of 7.00 has no known customer, so no state.
+    total = Decimal("217.00")
+    assert tuple(plans.mart_totals_check(spark, feeds).first()) == (total, total, total, Decimal("210.00"), True, Decimal("7.00"))
+
+
+def test_registered_views_hold_the_marts(spark, feeds):
+    found = {r.view_name: r.row_count for r in plans.register_mart_views(spark, feeds).collect()}
+    assert sorted(found.values()) == [2, 3, 3]
+    assert all(spark.table(name).count() == n for name, n in found.items())
