@@ -168,20 +168,6 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(out)
 
 
-def batch_watermarks(batches: DataFrame, previous: str | None = None) -> DataFrame:
-    """Adds ``watermark``: the largest stamp delivered up to each poll.
-
-    ``batches`` has one row per table and poll with ``max_updated_at``. The
-    mark never decreases, and stays NULL until a stamped row arrives.
-    """
-    out = running_max(
-        batches, ["table_name"], "batch_id", "max_updated_at", "watermark", inclusive=True
-    )
-    if previous is not None:
-        out = out.withColumn("watermark", F.greatest(F.col("watermark"), F.col(previous)))
-    return out
-
-
 def _prior_marks(df: DataFrame, s: TableSpec) -> DataFrame:
     """Each poll that follows a stamped one, with the largest stamp before it."""
     marks = df.groupBy(s.poll).agg(F.max(s.version).alias("max_updated_at"))
@@ -265,7 +251,3 @@ def batch_metrics(tagged: DataFrame, table: str) -> DataFrame:
             "null_stamped", "landed_min_updated_at", "landed_max_updated_at", "late_rows",
         )
     ])
-
-
-def empty_counts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], COUNT_SCHEMA)

@@ -103,24 +103,11 @@ def with_reject_reason(df: DataFrame, s: TableSpec) -> DataFrame:
     return df.withColumn(REASON, reject_reason(s))
 
 
-def conform_split(df: DataFrame, s: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(rows to land in landing types, rejected rows whole with their reason)."""
-    tagged = with_reject_reason(translate_field_names(df, s), s)
-    ok = conform_types(tagged.where(F.col(REASON).isNull()), s)
-    rejected = tagged.where(F.col(REASON).isNotNull())
-    return ok, rejected
-
-
 def tag_table_name(df: DataFrame, name: str, column: str = "table_name") -> DataFrame:
     """Labels rows with their table, for logs and routing."""
     return df.withColumn(column, F.lit(name))
 
 
-def default_updated_at(df: DataFrame, now: Column, column: str = "updated_at") -> DataFrame:
-    """Stamps rows that arrive without ``updated_at``."""
-    return df.withColumn(column, F.coalesce(F.col(column), now))
-
-
 def insert_rows(
     spark: SparkSession,
     s: TableSpec,
