@@ -147,13 +147,14 @@ def latest_vs_landed(tables: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per reference: latest child rows, NULL references and dangling ones.
 
-    Both sides are reduced to their latest versions first. The target side is
+    Child rows are reduced to their latest versions first. The target side is
     its distinct keys, so the left join never multiplies child rows.
     """
-    latest = {n: read_latest_spec(df, SPECS[n]) for n, df in tables.items()}
+    columns = {n: tuple(c for _, child, c, _, _ in REFERENCES if child == n) for n in tables}
+    latest = {n: read_latest_spec(df, SPECS[n], columns[n]) for n, df in tables.items() if columns[n]}
     out = []
     for ref, child, col, target, tkey in REFERENCES:
-        keys = latest[target].select(F.col(tkey).alias("__ref"), F.lit(True).alias("__hit"))
+        keys = with_key(tables[target], (tkey,)).select(F.col(tkey).alias("__ref")).distinct().withColumn("__hit", F.lit(True))
         c = latest[child].select(F.col(col).alias("__ref"))
         j = c.join(keys, "__ref", "left")
         out.append(

@@ -32,9 +32,15 @@ VIEW_NAMES = {
 }
 
 
-def current_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each keyed table reduced to its newest version per key."""
-    return {n: read_latest_spec(df, SPECS[n]) for n, df in tables.items()}
+def current_tables(
+    tables: Mapping[str, DataFrame], used: Mapping[str, tuple[str, ...]] | None = None
+) -> dict[str, DataFrame]:
+    """Each keyed table reduced to its newest version per key.
+
+    ``used`` names the columns needed beside key and stamps; the others are
+    neither read nor sorted nor shuffled.
+    """
+    return {n: read_latest_spec(df, SPECS[n], used[n] if used else None) for n, df in tables.items()}
 
 
 def filter_status(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
@@ -72,10 +78,10 @@ def gross_amount() -> Column:
     return F.col("price") + F.col("freight_value")
 
 
-def _delivered_items(tables: Mapping[str, DataFrame], item_cols: list[str]) -> DataFrame:
-    orders = filter_status(tables["shop_orders"]).select(
-        "order_id", "customer_id", "order_purchase_timestamp"
-    )
+def _delivered_items(
+    tables: Mapping[str, DataFrame], item_cols: list[str], order_cols: tuple[str, ...] = ()
+) -> DataFrame:
+    orders = filter_status(tables["shop_orders"]).select("order_id", *order_cols)
     items = tables["order_items"].select("order_id", *item_cols)
     return join_order_items(orders, items)
 
@@ -86,7 +92,7 @@ def daily_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``avg_order_value`` is the mean item price, as the shipped view defines it.
     Newest day first; the NULL date (orders without a purchase time) last.
     """
-    df = _delivered_items(tables, ["price", "freight_value"])
+    df = _delivered_items(tables, ["price", "freight_value"], ("order_purchase_timestamp",))
     return (
         df.groupBy(to_date("order_purchase_timestamp").alias("order_date"))
         .agg(
@@ -130,7 +136,7 @@ def category_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def state_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Unique people, orders and revenue per customer state as stored."""
-    df = _delivered_items(tables, ["price"])
+    df = _delivered_items(tables, ["price"], ("customer_id",))
     customers = tables["customers"].select(
         "customer_id", "customer_unique_id", "customer_state"
     )
@@ -152,7 +158,7 @@ def state_sales_approx(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> Da
     The estimate is a HyperLogLog++ sketch merged map-side, so no task holds
     the distinct people of a state; orders and revenue stay exact.
     """
-    df = _delivered_items(tables, ["price"])
+    df = _delivered_items(tables, ["price"], ("customer_id",))
     customers = tables["customers"].select(
         "customer_id", "customer_unique_id", "customer_state"
     )
@@ -249,6 +255,65 @@ def delivery_times(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def seller_scorecard(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Orders, cancellations, late deliveries and review scores per seller id of the items.
+
+    An order and its reviews count once per seller, however many of its items
+    the seller sold. Late means delivered after the estimated date.
+    """
+    status = F.col("order_status")
+    late = (status == DELIVERED) & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+    orders = tables["shop_orders"].select(
+        "order_id", (status == "canceled").alias("canceled"), (status == DELIVERED).alias("delivered"), late.alias("late")
+    )
+    scores = tables["order_reviews"].groupBy("order_id").agg(
+        F.count("review_score").alias("scored"), F.sum("review_score").alias("score")
+    )
+    sold = tables["order_items"].select("order_id", "seller_id").distinct()
+    scored = F.coalesce(F.sum("scored"), F.lit(0))
+    return (
+        join_order_items(orders, sold)
+        .join(scores, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("total_orders"),
+            F.count_if("canceled").alias("canceled_orders"),
+            F.count_if("delivered").alias("delivered_orders"),
+            F.count_if("late").alias("late_orders"),
+            scored.alias("scored_reviews"),
+            F.try_divide(F.sum("score").cast("double"), scored).alias("avg_review_score"),
+        )
+    )
+
+
+def bought_together(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Pairs of products in the same delivered orders, and how much more often than by chance.
+
+    A product counts once per order. ``lift`` is 1 where two products meet as
+    often as independent ones would. An order has few items, so pairing them
+    within it stays small.
+    """
+    baskets = _delivered_items(tables, ["product_id"]).where(F.col("product_id").isNotNull()).distinct()
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    first = baskets.withColumnRenamed("product_id", "product_a")
+    second = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (
+        first.join(second, "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    every = baskets.agg(F.count_distinct("order_id")).scalar()
+    return (
+        pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
+        .join(orders.toDF("product_b", "orders_b"), "product_b")
+        .select(
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together").cast("double") * every / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
 def daily_sales_lookup(mart: DataFrame, day: str) -> DataFrame:
     """The daily mart's orders and gross revenue for one date given as text."""
     return mart.where(F.col("order_date") == F.lit(day).cast("date")).select(

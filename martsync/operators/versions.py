@@ -59,10 +59,15 @@ def read_latest(
     )
 
 
-def read_latest_spec(df: DataFrame, s: TableSpec) -> DataFrame:
-    """Latest versions of a keyed table; a keyless table is returned as is."""
+def read_latest_spec(df: DataFrame, s: TableSpec, used: tuple[str, ...] | None = None) -> DataFrame:
+    """Latest versions of a keyed table; a keyless table is returned as is.
+
+    With ``used``, only these columns, the key and the stamps of a keyed table.
+    """
     if not s.keyed:
         return df
+    if used is not None:
+        df = df.select(*dict.fromkeys((*s.key, *used, s.version, s.poll)))
     return read_latest(df, s.key, s.version, s.poll)
 
 

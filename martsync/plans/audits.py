@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsync.functions.time import local_now
-from martsync.operators import checks
+from martsync.operators import checks, history
 from martsync.operators.conform import touch_on_update as _touch
 from martsync.operators.versions import read_latest_spec
 from martsync.sources.feeds import read_feed, read_feeds
@@ -54,6 +54,17 @@ def look_back_recovery(spark: SparkSession, root: str, look_back: _dt.timedelta
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def sync_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How long changes of each table took to arrive, per day, against the promised ten seconds."""
+    frames = [history.sync_delays(df, SPECS[n]) for n, df in read_feeds(spark, root).items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each order had each status."""
+    return history.status_periods(read_feed(spark, root, "shop_orders"))
+
+
 def touch_on_update(spark: SparkSession, root: str, instant: _dt.datetime = UPDATE_AT, zone: str = "Asia/Jakarta") -> DataFrame:
     """Current orders after one update cancels the unavailable ones and stamps every order it matches."""
     closed = F.col("order_status").isin("unavailable", "canceled")

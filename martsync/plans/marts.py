@@ -13,16 +13,50 @@ LOOKUP_DAY = "2025-11-28"
 _ORDERS_ITEMS = ("shop_orders", "order_items")
 _CATEGORY = ("shop_orders", "order_items", "products", "product_category_name_translation")
 _STATE = ("shop_orders", "order_items", "customers")
-_PAYMENTS = ("shop_orders", "order_payments")
-_DELIVERY = ("shop_orders", "customers")
+
+# What each mart over current rows reads beside keys and stamps.
+_DAILY_USED = {"shop_orders": ("order_status", "order_purchase_timestamp"), "order_items": ("price", "freight_value")}
+_CATEGORY_USED = {
+    "shop_orders": ("order_status",),
+    "order_items": ("product_id", "price"),
+    "products": ("product_category_name",),
+    "product_category_name_translation": ("product_category_name_english",),
+}
+_STATE_USED = {
+    "shop_orders": ("order_status", "customer_id"),
+    "order_items": ("price",),
+    "customers": ("customer_unique_id", "customer_state"),
+}
+_SELLER_USED = {"shop_orders": ("order_status",), "order_items": ("seller_id", "price")}
+_PAYMENTS_USED = {
+    "shop_orders": ("order_status",),
+    "order_payments": ("payment_type", "payment_installments", "payment_value"),
+}
+_DELIVERY_USED = {
+    "shop_orders": ("order_status", "customer_id", "order_purchase_timestamp",
+                    "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "customers": ("customer_state",),
+}
+_TOTALS_USED = {
+    **_CATEGORY_USED,
+    **_STATE_USED,
+    "shop_orders": ("order_status", "customer_id", "order_purchase_timestamp"),
+    "order_items": ("product_id", "seller_id", "price", "freight_value"),
+}
+_SCORECARD_USED = {
+    "shop_orders": ("order_status", "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "order_items": ("seller_id",),
+    "order_reviews": ("review_score",),
+}
+_BASKETS_USED = {"shop_orders": ("order_status",), "order_items": ("product_id",)}
 
 
 def _raw(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return read_feeds(spark, root, names)
 
 
-def _current(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return M.current_tables(read_feeds(spark, root, names))
+def _current(spark: SparkSession, root: str, used: dict[str, tuple[str, ...]]) -> dict[str, DataFrame]:
+    return M.current_tables(read_feeds(spark, root, tuple(used)), used)
 
 
 def daily_sales_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -52,37 +86,47 @@ def _as_view(df: DataFrame, name: str) -> DataFrame:
 
 def daily_sales_latest(spark: SparkSession, root: str) -> DataFrame:
     """The daily mart over the newest version of each order and item."""
-    return _as_view(M.daily_sales(_current(spark, root, _ORDERS_ITEMS)), "view_daily_sales_latest")
+    return _as_view(M.daily_sales(_current(spark, root, _DAILY_USED)), "view_daily_sales_latest")
 
 
 def top_categories_latest(spark: SparkSession, root: str) -> DataFrame:
     """The category mart over current orders, items, products and names."""
-    return _as_view(M.category_sales(_current(spark, root, _CATEGORY)), "view_top_categories_latest")
+    return _as_view(M.category_sales(_current(spark, root, _CATEGORY_USED)), "view_top_categories_latest")
 
 
 def sales_by_state_latest(spark: SparkSession, root: str) -> DataFrame:
     """The customer-state mart using each customer's newest state."""
-    return _as_view(M.state_sales(_current(spark, root, _STATE)), "view_sales_by_state_latest")
+    return _as_view(M.state_sales(_current(spark, root, _STATE_USED)), "view_sales_by_state_latest")
 
 
 def top_sellers_latest(spark: SparkSession, root: str) -> DataFrame:
     """The seller mart over current items, so corrected prices replace old ones."""
-    return _as_view(M.seller_sales(_current(spark, root, _ORDERS_ITEMS)), "view_top_sellers_latest")
+    return _as_view(M.seller_sales(_current(spark, root, _SELLER_USED)), "view_top_sellers_latest")
 
 
 def payments_by_type_latest(spark: SparkSession, root: str) -> DataFrame:
     """Payment mix of delivered orders over current orders and payments."""
-    return M.payment_mix(_current(spark, root, _PAYMENTS))
+    return M.payment_mix(_current(spark, root, _PAYMENTS_USED))
 
 
 def delivery_times_by_state_latest(spark: SparkSession, root: str) -> DataFrame:
     """Delivery time and lateness of delivered orders per customer state, over current rows."""
-    return M.delivery_times(_current(spark, root, _DELIVERY))
+    return M.delivery_times(_current(spark, root, _DELIVERY_USED))
+
+
+def seller_scorecard_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled and late orders and the mean review score per seller, over current rows."""
+    return M.seller_scorecard(_current(spark, root, _SCORECARD_USED))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share delivered orders, over current rows."""
+    return M.bought_together(_current(spark, root, _BASKETS_USED))
 
 
 def approx_unique_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
     """The current customer-state mart with a sketch count of unique people."""
-    return M.state_sales_approx(_current(spark, root, _STATE))
+    return M.state_sales_approx(_current(spark, root, _STATE_USED))
 
 
 def daily_sales_lookup(spark: SparkSession, root: str, day: str = LOOKUP_DAY) -> DataFrame:
@@ -122,7 +166,7 @@ def double_count_audit(spark: SparkSession, root: str) -> DataFrame:
         F.col("total_product_revenue").alias("raw_revenue"),
         F.col("total_orders").alias("raw_n"),
     )
-    cur = M.daily_sales(_current(spark, root, _ORDERS_ITEMS)).select(
+    cur = M.daily_sales(_current(spark, root, _DAILY_USED)).select(
         F.col("order_date").alias("cur_date"),
         F.col("total_product_revenue").alias("latest_revenue"),
         F.col("total_orders").alias("cur_n"),
@@ -141,11 +185,7 @@ def double_count_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_totals_check(spark: SparkSession, root: str) -> DataFrame:
     """Checks that the current-row marts add up to the same revenue."""
-    cur = _current(
-        spark,
-        root,
-        ("shop_orders", "order_items", "products", "product_category_name_translation", "customers"),
-    )
+    cur = _current(spark, root, _TOTALS_USED)
     parts = [
         ("daily", M.daily_sales(cur), "total_product_revenue"),
         ("category", M.category_sales(cur), "total_revenue"),

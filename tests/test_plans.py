@@ -43,3 +43,13 @@ def test_mart_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(marts.daily_sales_performance(spark, sf001))
     assert "ReadSchema: struct<order_id:string,order_status:string,order_purchase_timestamp:timestamp_ntz>" in plan
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in plan
+
+
+def test_current_row_marts_read_only_keys_stamps_and_used_columns(spark, sf001):
+    plan = _plan(marts.daily_sales_latest(spark, sf001))
+    used = {"shop_orders": ("order_status", "order_purchase_timestamp"), "order_items": ("price", "freight_value")}
+    for table, columns in used.items():
+        s = SPECS[table]
+        assert all(f"{c}#" in plan for c in columns)
+        others = {*s.names} - {*s.key, s.version, s.poll, *columns}
+        assert others and not [c for c in others if f"{c}#" in plan]
