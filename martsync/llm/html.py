@@ -159,9 +159,14 @@ _BLOCKS = frozenset((*BLOCKS, *HIDDEN))
 
 
 def labelled_pages(pages: DataFrame, sample: int) -> list[str]:
-    """At most ``sample`` pages that mark their own content with one article or main element."""
-    marked = pages.filter(F.regexp_count("html", F.lit("(?i)<(article|main)[\\s>]")) == 1)
-    return [r["html"] for r in marked.orderBy(F.xxhash64("html")).select("html").limit(sample).collect()]
+    """At most ``sample`` distinct pages that mark their own content with one article or main element.
+
+    Tasks first offer hashes of their pages; only the pages chosen by these reach
+    Spark's driver, however many tasks there are.
+    """
+    marked = pages.filter(F.regexp_count("html", F.lit("(?i)<(article|main)[\\s>]")) == 1).select("html", F.xxhash64("html").alias("key"))
+    chosen = [r["key"] for r in marked.select("key").distinct().orderBy("key").limit(sample).collect()]
+    return [r["html"] for r in marked.filter(F.col("key").isin(chosen)).dropDuplicates(["key"]).collect()]
 
 
 def extract_main_text(spark: SparkSession, pages: DataFrame, weights: Weights | None = None, sample: int = 200) -> DataFrame:
