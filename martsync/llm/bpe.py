@@ -8,17 +8,20 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 WORDS_AT_ONCE = 20_000
-TEXT_WORDS_AT_ONCE = 500_000
-WORDS_KEPT = 600_000
+TEXT_WORDS_AT_ONCE = 200_000
+WORDS_KEPT = 200_000
+ROWS_AT_ONCE = 1000
 #: Tells a special token from a chunk that only looks like one once it is lower-cased. No chunk has it.
 SPECIAL = "\n"
 NO_RANK = np.iinfo(np.int64).max
@@ -70,16 +73,16 @@ class WordBpe:
             raise ValueError(f"{path}: a token comes from several merges")
         order = np.argsort(left * self.size + right)
         self.pairs, self.ranks, self.made = (left * self.size + right)[order], order, made[order]
-        self.known: dict[str, tuple[int, str, str]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def merged(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word.
+    def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in a row, and where each word's end.
 
         The symbols of all words lie in one array. Every round looks up the rank of
         each neighbouring pair by binary search and merges, in each word, its lowest.
         """
         if not words:
-            return []
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         lengths = np.array([len(w) for w in words])
         raw = np.frombuffer(b"".join(words), np.uint8)
         ids, word = self.inner[raw], np.repeat(np.arange(len(words)), lengths)
@@ -104,19 +107,18 @@ class WordBpe:
             stay[hit + 1] = False
             ids, word = ids[stay], word[stay]
         at, tokens = (np.concatenate(x) for x in zip(*done))
-        flat = tokens[np.argsort(at, kind="stable")].tolist()
-        stops = np.cumsum(np.bincount(at, minlength=len(words))).tolist()
-        return [flat[start:stop] for start, stop in zip([0, *stops], stops)]
+        return tokens[np.argsort(at, kind="stable")].astype(np.int32), np.cumsum(np.bincount(at, minlength=len(words)))
 
     def learn(self, chunks: Iterable[str]) -> None:
-        """Encode the chunks not met before and remember them: count, ids and tokens as text."""
+        """Encode the chunks not met before and remember their ids, packed in four bytes each."""
         new = list(dict.fromkeys(c for c in chunks if c not in self.known))
         for at in range(0, len(new), WORDS_AT_ONCE):
-            some = list(map(self.words.findall, new[at : at + WORDS_AT_ONCE]))
-            tokens = iter(self.merged([w.encode() for words in some for w in words]))
-            for chunk, words in zip(new[at:], some):
-                ids = list(chain.from_iterable(islice(tokens, len(words))))
-                self.known[chunk] = len(ids), " ".join(map(self.numbers.__getitem__, ids)), " ".join(map(self.names.__getitem__, ids))
+            some = new[at : at + WORDS_AT_ONCE]
+            words = list(map(self.words.findall, some))
+            ids, ends = self.merged([w.encode() for found in words for w in found])
+            packed = ids.tobytes()
+            stops = (4 * np.r_[0, ends][np.cumsum([len(found) for found in words])]).tolist()
+            self.known.update((chunk, packed[start:stop]) for chunk, start, stop in zip(some, [0, *stops], stops))
 
     def split(self, text: str) -> list[str]:
         """Special tokens of a text and the chunks between blanks, in order.
@@ -133,8 +135,8 @@ class WordBpe:
                 out += filter(None, plain.replace("\n", " ").split(" "))
         return out
 
-    def encoded(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
-        """For each text the number of tokens, their ids and the decoded text, spaces between.
+    def encoded(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The token ids of each text.
 
         Texts are taken together until they hold enough words for a merge round to pay.
         """
@@ -148,28 +150,23 @@ class WordBpe:
                 held, count = [], 0
         yield from self.joined(held)
 
-    def joined(self, texts: list[list[str]]) -> Iterator[tuple[int, str, str]]:
+    def joined(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         """What ``encoded`` gives for each text, from its chunks."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         for name, i in self.special.items():
-            self.known[SPECIAL + name] = 1, str(i), name
+            self.known[SPECIAL + name] = np.int32(i).tobytes()
         self.learn(chain.from_iterable(texts))
         for chunks in texts:
-            found = [k for k in map(self.known.__getitem__, chunks) if k[0]]
-            if found:
-                counts, ids, tokens = zip(*found)
-                yield sum(counts), " ".join(ids), " ".join(tokens)
-            else:
-                yield 0, "", ""
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of one text."""
-        return [int(i) for _, ids, _ in self.encoded([text]) for i in ids.split()]
+        return next(self.encoded([text])).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Tokens joined by spaces, end marks and special tokens included."""
-        return " ".join(self.names[i] for i in ids)
+        return " ".join(map(self.names.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
@@ -185,11 +182,17 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     encoded; null, empty and blank ones have no tokens. One row per row of ``docs``.
     """
 
-    @F.pandas_udf("array<int>")
-    def ids(text: pd.Series) -> pd.Series:
-        return pd.Series([np.array(i.split(), dtype=np.int32) for _, i, _ in load(path).encoded(text)], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids = list(load(path).encoded(rows["text"].to_pylist()))
+                counts = np.array([len(i) for i in ids], np.int64)
+                lists = pa.ListArray.from_arrays(np.r_[0, counts.cumsum()].astype(np.int32), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(counts), lists], ["doc_id", "n_tokens", "token_ids"])
 
-    return docs.select("doc_id", ids(F.coalesce("text", F.lit(""))).alias("token_ids")).select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    schema = StructType([docs.schema["doc_id"]]).add("n_tokens", LongType()).add("token_ids", ArrayType(IntegerType()))
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(encode, schema)
 
 
 def round_trips(docs: DataFrame, path: str) -> DataFrame:
@@ -204,7 +207,8 @@ def round_trips(docs: DataFrame, path: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(text: pd.Series) -> pd.DataFrame:
-        rows = [(n, digest(ids), digest(tokens)) for n, ids, tokens in load(path).encoded(text)]
+        tokenizer = load(path)
+        rows = [(len(i), digest(" ".join(map(tokenizer.numbers.__getitem__, i))), digest(tokenizer.decode(i))) for i in map(np.ndarray.tolist, tokenizer.encoded(text))]
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", digests(F.coalesce("text", F.lit(""))).alias("d")).select("doc_id", "d.*")

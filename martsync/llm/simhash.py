@@ -31,7 +31,8 @@ from martsync.llm.components import component_roots, contract
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 19
+LINKS_HELD = 1 << 21
 TILE_ROWS = 2048
 CODED_BITS = 15
 
@@ -195,7 +196,7 @@ def links(spark: SparkSession, prints: DataFrame, max_bits: int) -> DataFrame:
                 for pair in near_pairs(new, rows["fp"].to_numpy(), rows["home"].to_numpy(), max_bits):
                     if len(pair[0]):
                         found.append(pair)
-                    if sum(len(a) for a, _ in found) > PAIRS_AT_ONCE:
+                    if sum(len(a) for a, _ in found) > LINKS_HELD:
                         yield reduced()
 
         rest = None

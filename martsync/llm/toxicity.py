@@ -25,6 +25,7 @@ from martsync.llm.sampling import held_out, training_rows
 
 TERM_BITS = 18
 FACTORS = 8
+WORDS_KEPT = 1 << 17
 #: Lengths of the word beginnings that count as terms, so that inflected and compound words share some.
 STEMS = (3, 4, 5, 6, 7)
 #: Least likelihood-ratio statistic of a term against the label; chance reaches it once in 2000 terms.
@@ -32,7 +33,6 @@ EVIDENCE = 12.0
 WORD = re.compile(r"[^\W\d_]+")
 
 
-@lru_cache(maxsize=1 << 17)
 def word_terms(chunk: str) -> tuple[int, ...]:
     """The hashed terms of what stands between blanks: its words, and the first letters of longer ones."""
     words = WORD.findall(chunk)
@@ -136,8 +136,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> Fac
     """
 
     @F.pandas_udf("binary")
-    def hashed(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: terms(t).tobytes())
+    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        of_word = lru_cache(maxsize=WORDS_KEPT)(word_terms)
+        for texts in batches:
+            yield texts.map(lambda t: terms(t, of_word).tobytes())
 
     rows = training_rows(docs, labels, "toxic", sample, hashed(F.coalesce("text", F.lit(""))).alias("terms")).toPandas()
     return train([np.frombuffer(t, np.int32) for t in rows["terms"]], rows["label"].to_numpy(np.float32))
@@ -155,9 +157,9 @@ def toxicity_score(spark: SparkSession, text: Column, model: FactorizationMachin
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = set(np.flatnonzero(shared.value.known).tolist())
 
-        @lru_cache(maxsize=1 << 17)
+        @lru_cache(maxsize=WORDS_KEPT)
         def known_terms(chunk: str) -> tuple[int, ...]:
-            return tuple(t for t in word_terms.__wrapped__(chunk) if t in known)
+            return tuple(t for t in word_terms(chunk) if t in known)
 
         for texts in batches:
             scores = [shared.value.scores([terms(t, known_terms) for t in texts[i : i + 1000]]) for i in range(0, len(texts), 1000)]
