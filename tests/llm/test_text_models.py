@@ -22,9 +22,20 @@ def test_tokens_equal_those_of_the_library():
     letters = "aA é́\x1c\x85 　\n\t'sST5٣²ΣςİıßK\U0001f600​,.|<>한"
     texts = ["", " ", "<|startoftext|>x<|endoftext|> <|EndOfText|>", "'ſ 'S'LL", "aaaa " * 5000]
     texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(3000)]
-    for text, due, (n, ids, decoded) in zip(texts, library.encode_batch(texts, add_special_tokens=False), own.encoded(texts)):
-        assert (n, ids) == (len(due.ids), " ".join(map(str, due.ids))), text
-        assert decoded == library.decode(due.ids, skip_special_tokens=False), text
+    for text, due, ids in zip(texts, library.encode_batch(texts, add_special_tokens=False), own.encoded(texts)):
+        assert ids.tolist() == due.ids, text
+        assert own.decode(ids.tolist()) == library.decode(due.ids, skip_special_tokens=False), text
+
+
+def test_documents_keep_their_rows_when_encoded(spark):
+    own = bpe.load(tokenizer_path())
+    rows = [(1, "Two words", 0.5, "x"), (1, "Two words", 0.5, "x"), (2, None, 0.5, "x"), (3, "", 0.5, "x"), (None, "long " * 30_000, 0.5, "x")]
+    docs = spark.createDataFrame(rows, DOCS)
+    due = sorted((str(i), own.encode(text or "")) for i, text, *_ in rows)
+    encoded = bpe.encode_documents(docs, tokenizer_path())
+    assert sorted((str(r.doc_id), r.token_ids) for r in encoded.collect()) == due
+    assert sorted((str(r.doc_id), r.n_tokens) for r in bpe.round_trips(docs, tokenizer_path()).collect()) == [(i, len(ids)) for i, ids in due]
+    assert bpe.encode_documents(docs.limit(0), tokenizer_path()).count() == 0
 
 
 @pytest.fixture(scope="module")
