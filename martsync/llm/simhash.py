@@ -148,7 +148,7 @@ def near_pairs(groups: np.ndarray, prints: np.ndarray, home: np.ndarray, max_bit
         left = np.repeat(rows[at:stop], count)
         offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         right = np.repeat(start[at:stop], count) + offset
-        apart = np.bitwise_count(prints[left] ^ prints[right])
+        apart = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64))
         near = (apart > 0) & (apart <= max_bits)
         yield prints[left[near]], prints[right[near]]
         at = stop
