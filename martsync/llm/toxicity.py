@@ -46,6 +46,15 @@ def terms(text: str, of_word: Callable[[str], tuple[int, ...]] = word_terms) ->
     return np.fromiter(sorted(found), np.int32, len(found))
 
 
+def evidence(count: np.ndarray, ones: np.ndarray, due: np.ndarray) -> np.ndarray:
+    """Likelihood-ratio statistic of each term: how far its labels 1 are from the number ``due``."""
+    gain = np.zeros(len(count))
+    for seen, expected in ((ones, due), (count - ones, count - due)):
+        some = seen > 0
+        gain[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
+    return gain
+
+
 def telling_terms(docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Whether each term's share of label 1 differs from the overall share by more than chance.
 
@@ -54,12 +63,38 @@ def telling_terms(docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     size = 1 << TERM_BITS
     count = np.bincount(np.concatenate([np.zeros(0, np.int32), *docs]), minlength=size)
     ones = np.bincount(np.concatenate([np.zeros(0, np.int32), *(d for d, y in zip(docs, labels) if y)]), minlength=size)
-    share = labels.mean() if len(labels) else 0.5
-    gain = np.zeros(size)
-    for seen, due in ((ones, count * share), (count - ones, count * (1 - share))):
-        some = seen > 0
-        gain[some] += 2 * seen[some] * np.log(seen[some] / due[some])
-    return gain >= EVIDENCE
+    return evidence(count, ones, count * (labels.mean() if len(labels) else 0.5)) >= EVIDENCE
+
+
+def terms_beside(docs: list[np.ndarray], labels: np.ndarray, known: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Whether each further term tells something beside a known one.
+
+    The mention of a group may be harmless by itself and toxic next to an insult.
+    Among the documents that hold a known term, such a term's share of label 1
+    differs from the ``scores`` that known terms alone give. As each term is tried
+    beside every known one, more evidence is asked than of a single term.
+    """
+    size = 1 << TERM_BITS
+    least = EVIDENCE + 2 * np.log(max(1, known.sum()))
+    scores = np.clip(scores, 0.001, 0.999)
+    # A term's evidence is never more than the sum of its documents' surprises, so few terms need a trial.
+    surprise = -2 * np.log(np.where(labels > 0, scores, 1 - scores))
+    most = np.bincount(np.concatenate([np.zeros(0, np.int32), *docs]), np.repeat(surprise, [len(d) for d in docs]), size)
+    tried = np.flatnonzero(~known & (most >= least))
+    place = np.full(size, -1)
+    place[tried] = np.arange(len(tried))
+    rest = [at[at >= 0] for at in (place[d] for d in docs)]
+    holders: dict[int, list[int]] = {}
+    for row, doc in enumerate(docs):
+        for term in doc[known[doc]].tolist():
+            holders.setdefault(term, []).append(row)
+    found = np.zeros(size, dtype=bool)
+    for rows in holders.values():
+        if surprise[rows].sum() >= least:
+            ids, sizes = np.concatenate([rest[r] for r in rows]), [len(rest[r]) for r in rows]
+            count, ones, due = (np.bincount(ids, np.repeat(x, sizes), len(tried)) for x in (np.ones(len(rows)), labels[rows] > 0, scores[rows]))
+            found[tried[evidence(count, ones, due) >= least]] = True
+    return found
 
 
 @dataclass
@@ -100,12 +135,22 @@ def _flat(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.cumsum(sizes) - sizes, sizes**-0.25
 
 
-def train(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: float = 0.1, decay: float = 1e-5, batch: int = 256) -> FactorizationMachine:
-    """Fit by logistic loss with steps that shrink for frequent terms (Adagrad)."""
+def train(docs: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
+    """Fit to the terms that tell by themselves, then again with those that tell beside them."""
+    known = telling_terms(docs, labels)
+    model = fit(docs, labels, known)
+    if known.any():
+        beside = terms_beside(docs, labels, known, model.scores(docs))
+        if beside.any():
+            model = fit(docs, labels, known | beside)
+    return model
+
+
+def fit(docs: list[np.ndarray], labels: np.ndarray, known: np.ndarray, epochs: int = 30, rate: float = 0.1, decay: float = 1e-5, batch: int = 256) -> FactorizationMachine:
+    """Fit known terms by logistic loss with steps that shrink for frequent terms (Adagrad)."""
     order = np.random.default_rng(7)
     size = 1 << TERM_BITS
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
-    known = telling_terms(docs, labels)
     docs = [d[known[d]] for d in docs]
     model = FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(size, np.float32), order.normal(0, 0.05, (size, FACTORS)).astype(np.float32))
     seen_w, seen_v = np.full(size, 1e-3, np.float32), np.full((size, FACTORS), 1e-3, np.float32)

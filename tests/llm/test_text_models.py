@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,6 +65,21 @@ def test_models_are_right_on_held_out_rows(spark, labelled, score, remainder, is
     assert score(spark, docs, labels.limit(0)).count() == docs.count()
 
 
+def test_a_harmless_word_may_be_toxic_beside_another():
+    """Made-up texts: "crude" is toxic only beside "folk", whose own share of toxic texts is the average."""
+    rng = random.Random(3)
+
+    def text(*chosen):
+        return toxicity.terms(" ".join([*(f"word{rng.randrange(300)}" for _ in range(30)), *chosen]))
+
+    kinds = [(("folk", "crude"), 1), (("folk",), 0), (("nitwit", "crude"), 1), (("nitwit",), 1), (("crude",), 0), ((), 0)]
+    rows = [(text(*chosen), toxic) for chosen, toxic in [*kinds[:2] * 2, *kinds[2:]] for _ in range(150)]
+    model = toxicity.train([t for t, _ in rows], np.array([y for _, y in rows], np.float32))
+    for chosen, toxic in kinds:
+        scores = model.scores([text(*chosen) for _ in range(100)])
+        assert np.mean((scores >= 0.7) == toxic) > 0.9, chosen
+
+
 def test_toxic_documents_go(spark, labelled):
     docs, labels = labelled
     kept = toxicity.drop_toxic(spark, docs, labels)
