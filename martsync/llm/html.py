@@ -137,14 +137,24 @@ def learn_weights(pages: Iterable[str]) -> Weights:
 
 
 def main_text(page: str | None, weights: Weights) -> str:
-    """The text of the best region: white space made single, blocks joined by a space."""
+    """The text of the best region: white space made single, blocks joined by a space.
+
+    No region crosses the edge of an outermost article or main element. One that
+    stands inside another is part of its content and costs what any tag does.
+    """
     if not page:
         return ""
     parts = list(tokens(page))
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
+    outer, depth = "", 0
     for n, (kind, text) in enumerate(parts):
-        if kind:
-            total += -math.inf if kind.lstrip("/") in LABELS else weights.get(kind, UNSEEN)
+        name = kind.lstrip("/")
+        if name in LABELS and (not depth or name == outer):
+            edge, outer = not depth, name
+            depth = max(0, depth + (1 if kind == name else -1))
+            total += -math.inf if edge or not depth else weights.get(kind, UNSEEN)
+        elif kind:
+            total += weights.get(kind, UNSEEN)
         else:
             total += len(text.split())
         if total <= 0:

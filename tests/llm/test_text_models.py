@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -99,6 +100,19 @@ def test_main_text_of_pages(spark):
     assert all(r.text == due.get(r.page_id, "Title & more One bold word. Next line.") for r in found)
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        "<main><h1>A title of five words</h1><article><p>The text itself is longer.</p></article></main>",
+        "<article><p>A first part of the text.</p><article><p>One inside it.</p></article><p>And the last part of all.</p></article>",
+        "<main><article><p>A part that is never closed.</p><article><p>And one more part.</p></main>",
+    ],
+)
+def test_nested_elements_are_part_of_the_main_text(content):
+    page = f"<body><p>Not this one.</p>{content}<p>Nor this one.</p></body>"
+    assert html.main_text(page, {}) == " ".join(re.sub("<[^>]*>", " ", content).split())
+
+
 def test_pipeline_returns_tokens_of_the_documents_it_keeps(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
