@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsync.llm.sampling import held_out, training_rows
@@ -16,8 +16,9 @@ from martsync.llm.sampling import held_out, training_rows
 DICTIONARY_BYTES = 64 << 10
 PIECE_BYTES = 2 << 10
 LEVEL = 3
-#: A labelled document gives at most this many bytes, taken evenly from its whole length.
-DOCUMENT_BYTES = 16 << 10
+#: A labelled document gives at most this many characters, in stretches taken evenly from its whole length.
+EXCERPT_CHARS = 16 << 10
+STRETCHES = 8
 
 
 def pieces(text: bytes) -> list[bytes]:
@@ -66,14 +67,20 @@ def calibrated(measures: np.ndarray, labels: np.ndarray, steps: int = 30, ridge:
     return curve
 
 
+def dictionary_of(texts: list[bytes]) -> bytes:
+    """A dictionary to which every text gives an equal share, from a random place."""
+    places = np.random.default_rng(7).random(len(texts))
+    share = max(1, DICTIONARY_BYTES // max(1, len(texts)) - 1)
+    starts = [int(place * (max(0, len(t) - share) + 1)) for t, place in zip(texts, places)]
+    return b"\n".join(t[at : at + share] for t, at in zip(texts, starts)).ljust(8, b" ")
+
+
 def train(texts: list[bytes], labels: np.ndarray) -> CompressionModel:
     """Build the dictionaries from half of the labelled texts and calibrate on the other half."""
     half = np.arange(len(texts)) % 2 == 0
 
     def dictionary(label: int) -> bytes:
-        chosen = [t for t, y, own in zip(texts, labels, half) if own and y == label and t]
-        share = DICTIONARY_BYTES // max(1, min(len(chosen), DICTIONARY_BYTES // 512))
-        return b"\n".join(t[:share] for t in chosen)[:DICTIONARY_BYTES].ljust(8, b" ")
+        return dictionary_of([t for t, y, own in zip(texts, labels, half) if own and y == label and t])
 
     model = CompressionModel(dictionary(1), dictionary(0), np.zeros(5))
     rest = np.flatnonzero(~half)
@@ -82,11 +89,16 @@ def train(texts: list[bytes], labels: np.ndarray) -> CompressionModel:
     return model
 
 
+def excerpt(text: Column) -> Column:
+    """The text, or stretches from its start to its end if it is long."""
+    width = EXCERPT_CHARS // STRETCHES
+    starts = [F.floor((F.length(text) - width) * n / (STRETCHES - 1)).cast("int") + 1 for n in range(STRETCHES)]
+    return F.when(F.length(text) <= EXCERPT_CHARS, text).otherwise(F.concat(*(F.substring(text, at, F.lit(width)) for at in starts)))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> CompressionModel:
     """Train on at most ``sample`` labelled documents that are not held out."""
-    text = F.coalesce("text", F.lit(""))
-    middle = F.greatest(F.lit(1), F.floor((F.length(text) - DOCUMENT_BYTES) / 2)).cast("int")
-    rows = training_rows(docs, labels, "quality", sample, F.substring(text, middle, F.lit(DOCUMENT_BYTES)).cast("binary").alias("text"), F.xxhash64("doc_id").alias("order")).toPandas().sort_values("order")
+    rows = training_rows(docs, labels, "quality", sample, excerpt(F.coalesce("text", F.lit(""))).cast("binary").alias("text"), F.xxhash64("doc_id").alias("order")).toPandas().sort_values("order")
     return train([bytes(t) for t in rows["text"]], rows["label"].to_numpy(np.float64))
 
 

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -66,6 +67,21 @@ def test_models_are_right_on_held_out_rows(spark, labelled, score, remainder, is
     assert score(spark, docs, labels.limit(0)).count() == docs.count()
 
 
+def test_every_labelled_text_reaches_its_dictionary():
+    texts = [f"<{n:04}>".encode() * 200 for n in range(1200)]
+    model = quality_model.train(texts, np.array([n // 2 % 2 for n in range(1200)], float))
+    for dictionary, label in ((model.good, 1), (model.bad, 0)):
+        assert {int(n) for n in re.findall(rb"<(\d{4})>", dictionary)} == {n for n in range(0, 1200, 2) if n // 2 % 2 == label}
+        assert len(dictionary) <= quality_model.DICTIONARY_BYTES
+
+
+def test_excerpts_span_the_whole_text(spark):
+    long = "".join(f"{n:07} " for n in range(10_000))
+    short, found = (r[0] for r in spark.createDataFrame([("é" * 9,), (long,)], "text string").select(quality_model.excerpt(F.col("text"))).collect())
+    assert short == "é" * 9 and len(found) == quality_model.EXCERPT_CHARS
+    assert found.startswith(long[:2000]) and found.endswith(long[-2000:]) and "0005" in found
+
+
 def test_a_harmless_word_may_be_toxic_beside_another():
     """Made-up texts: "crude" is toxic only beside "folk", whose own share of toxic texts is the average."""
     rng = random.Random(3)
