@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsync.llm import bpe, decontaminate, html, kd_sharding, line_dedup, quality_model, quality_rules, secrets, simhash, toxicity
+from martsync.llm import align, bpe, decontaminate, html, kd_sharding, line_dedup, mixing, quality_model, quality_rules, secrets, simhash, toxicity
 
 SHARDS = 24
 BASE_SECRETS = ("assign", "access", "hex")
@@ -18,9 +18,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file, the word tokenizer's by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +85,18 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document with later copies of passages deleted from its text."""
     return line_dedup.drop_repeated_lines(spark, table(spark, root, "documents")).select("doc_id", "text", "lines_dropped")
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the words that a mix of all sources takes from it."""
+    mix = mixing.mix_sources(spark, table(spark, root, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with how the tokens of a byte-level and a sentence-piece tokenizer match."""
+    docs = align.align_tokens(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    listed = F.array_join(F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
+    digest = F.when(F.col("n_a") > 0, F.sha2(listed, 256)).otherwise("")
+    matched = docs.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", digest.alias("groups_sha256"), "links")
+    return align.weigh_links(spark, matched)
