@@ -96,7 +96,5 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Every document with how the tokens of a byte-level and a sentence-piece tokenizer match."""
     docs = align.align_tokens(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
-    listed = F.array_join(F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
-    digest = F.when(F.col("n_a") > 0, F.sha2(listed, 256)).otherwise("")
-    matched = docs.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", digest.alias("groups_sha256"), "links")
-    return align.weigh_links(spark, matched)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return align.weigh_links(spark, docs.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))

@@ -134,7 +134,7 @@ ODD_TEXTS = [None, "", " ", "a", "a", "naïve café 東京 🙂🙂", "x▁y", "
 
 def plain_alignment(texts, paths):
     """Counts and groups of each text, one token at a time."""
-    both, docs, counts = align.sides(*paths), [], Counter()
+    both, docs, counts = align.pair_of(*paths).sides, [], Counter()
     for text in texts:
         a, b = ([i[0] for i in [side.ids([text or ""])]][0] for side in both)
         whole = b" " + (text or "").encode()
@@ -173,9 +173,10 @@ def test_alignment_job_matches_walking_over_tokens(spark, paths, tmp_path):
     rng = random.Random(2)
     alphabet = "aabcdeé 東—-=🙂\n  the ing0123."
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(300))) for _ in range(150)]
-    docs = spark.createDataFrame([(n, t, 1, "x") for n, t in enumerate(texts)], "doc_id long, text string, n_a int, links string")
+    docs = spark.createDataFrame([(n, t, 1, "x") for n, t in enumerate(texts)], "doc_id long, text string, n_a int, links string").repartition(3)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r.doc_id: tuple(r)[1:] for r in queries.document_alignment(spark, str(tmp_path)).collect()}
+    columns = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
+    found = {r.doc_id: tuple(r[c] for c in columns) for r in queries.document_alignment(spark, str(tmp_path)).collect()}
     assert [found[n] for n in range(len(texts))] == plain_alignment(texts, paths)
 
 
