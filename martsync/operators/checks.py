@@ -169,7 +169,7 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(out)
 
 
-def _prior_marks(df: DataFrame, s: TableSpec) -> DataFrame:
+def poll_marks(df: DataFrame, s: TableSpec) -> DataFrame:
     """Each poll that follows a stamped one, with the largest stamp before it."""
     marks = df.groupBy(s.poll).agg(F.max(s.version).alias("max_updated_at"))
     marks = marks.select(F.lit(s.name).alias("table_name"), "*")
@@ -195,7 +195,7 @@ def late_rows(df: DataFrame, table: str) -> DataFrame:
     """
     s = SPECS[table]
     return (
-        _late_stamps(df, _prior_marks(df, s), s)
+        _late_stamps(df, poll_marks(df, s), s)
         .groupBy("table_name", "batch_id", "prior_mark")
         .agg(F.sum("n").alias("late_rows"), F.min(s.version).alias("oldest_late"))
     )
@@ -215,7 +215,7 @@ def look_back_recovery(df: DataFrame, table: str, look_back: _dt.timedelta) -> D
     first = df.select(*as_landed, s.poll).groupBy(*[c for c in df.columns if c != s.poll]).agg(F.min(s.poll).alias(s.poll))
     within = F.col(s.version) > F.col("prior_mark") - F.lit(look_back)
     return (
-        _late_stamps(first, _prior_marks(df, s), s)
+        _late_stamps(first, poll_marks(df, s), s)
         .groupBy("table_name", "batch_id", "prior_mark")
         .agg(F.sum(F.when(within, F.col("n")).otherwise(0)).alias("recovered_rows"),
              F.sum(F.when(within, 0).otherwise(F.col("n"))).alias("missed_rows"))

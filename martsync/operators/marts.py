@@ -86,24 +86,39 @@ def _delivered_items(
     return join_order_items(orders, items)
 
 
+def daily_parts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per purchase date the sums and counts behind ``daily_sales``.
+
+    Parts of different orders add up, so a change to some orders moves the mart by
+    the difference of their parts.
+    """
+    df = _delivered_items(tables, ["price", "freight_value"], ("order_purchase_timestamp",))
+    amounts = {"price": F.col("price"), "freight": F.col("freight_value"), "gross": gross_amount()}
+    return df.groupBy(to_date("order_purchase_timestamp").alias("order_date")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        *[F.sum(a).alias(n) for n, a in amounts.items()],
+        *[F.count(a).alias(f"{n}_count") for n, a in amounts.items()],
+    )
+
+
+def from_parts(parts: DataFrame) -> DataFrame:
+    """The daily mart from its parts, newest day first; the NULL date (orders without a purchase time) last."""
+    return parts.select(
+        "order_date",
+        F.col("orders").alias("total_orders"),
+        F.col("price").alias("total_product_revenue"),
+        F.col("freight").alias("total_freight_cost"),
+        F.col("gross").alias("total_gross_revenue"),
+        F.try_divide(F.col("price").cast("double"), "price_count").alias("avg_order_value"),
+    ).orderBy(F.col("order_date").desc_nulls_last())
+
+
 def daily_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Orders, product revenue, freight and gross revenue per purchase date.
 
     ``avg_order_value`` is the mean item price, as the shipped view defines it.
-    Newest day first; the NULL date (orders without a purchase time) last.
     """
-    df = _delivered_items(tables, ["price", "freight_value"], ("order_purchase_timestamp",))
-    return (
-        df.groupBy(to_date("order_purchase_timestamp").alias("order_date"))
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("price").alias("total_product_revenue"),
-            F.sum("freight_value").alias("total_freight_cost"),
-            F.sum(gross_amount()).alias("total_gross_revenue"),
-            mean_price().alias("avg_order_value"),
-        )
-        .orderBy(F.col("order_date").desc_nulls_last())
-    )
+    return from_parts(daily_parts(tables))
 
 
 def category_name() -> Column:
@@ -338,9 +353,9 @@ def register_views(
 ) -> list[str]:
     """Registers marts as temporary SQL views; registering again replaces them.
 
-    The views are plans, not stored copies: they read their tables each time
-    they are queried, so a table view over a landing path sees new rows once
-    that path is refreshed.
+    The views are plans, not stored copies: they read their tables each time they
+    are queried. Spark keeps the list of a table's files, so call ``refresh_views``
+    when rows have landed, as a sync can do after each cycle (``on_commit``).
     """
     names = []
     for m in marts:
@@ -348,3 +363,9 @@ def register_views(
         MARTS[m](tables).createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+def refresh_views(spark: SparkSession, names: list[str]) -> None:
+    """Lets registered views see files that were added since."""
+    for name in names:
+        spark.catalog.refreshTable(name)

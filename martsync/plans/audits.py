@@ -18,7 +18,6 @@ from martsync.streaming.extract import incremental_extract as _extract
 
 EXTRACT_AFTER = _dt.datetime(2025, 6, 1)
 EXTRACT_UPTO = _dt.datetime(2025, 6, 2)
-LOOK_BACK = _dt.timedelta(minutes=30)
 UPDATE_AT = _dt.datetime(2026, 8, 14, 3, tzinfo=_dt.timezone.utc)
 
 
@@ -48,12 +47,6 @@ def late_row_audit(spark: SparkSession, root: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def look_back_recovery(spark: SparkSession, root: str, look_back: _dt.timedelta = LOOK_BACK) -> DataFrame:
-    """How many of the rows that a strict mark misses a look-back poll recovers."""
-    frames = [checks.look_back_recovery(df, n, look_back) for n, df in read_feeds(spark, root).items()]
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def sync_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
     """How long changes of each table took to arrive, per day, against the promised ten seconds."""
     frames = [history.sync_delays(df, SPECS[n]) for n, df in read_feeds(spark, root).items()]

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martsync.operators import geo, people, reported
 from martsync.operators import marts as M
+from martsync.session import stored
 from martsync.sources.feeds import read_feeds
 
 LOOKUP_DAY = "2025-11-28"
@@ -48,6 +50,18 @@ _SCORECARD_USED = {
     "order_items": ("seller_id",),
     "order_reviews": ("review_score",),
 }
+_LANES_USED = {
+    "shop_orders": ("order_status", "customer_id"),
+    "order_items": ("seller_id", "freight_value"),
+    "customers": ("customer_state", "customer_zip_code_prefix"),
+    "sellers": ("seller_state", "seller_zip_code_prefix"),
+    "geolocation": (),
+}
+_BUYERS_USED = {
+    "shop_orders": ("order_status", "customer_id", "order_purchase_timestamp"),
+    "order_items": (),
+    "customers": ("customer_unique_id", "customer_state"),
+}
 _BASKETS_USED = {"shop_orders": ("order_status",), "order_items": ("product_id",)}
 
 
@@ -209,3 +223,19 @@ def mart_totals_check(spark: SparkSession, root: str) -> DataFrame:
         (d.eqNullSafe(c) & d.eqNullSafe(s)).alias("agree"),
         (d - st).alias("state_gap"),
     )
+
+
+def shipping_lanes_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Items, mean distance and mean freight from each seller state to each customer state."""
+    return geo.shipping_lanes(_current(spark, root, _LANES_USED))
+
+
+def active_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """People active in the 30 days up to each day, per state, from one stored summary per state and purchase day."""
+    summaries = stored(spark, people.buyer_summaries(_current(spark, root, _BUYERS_USED)), "buyers-by-day")
+    return people.active_customers(summaries)
+
+
+def daily_sales_as_reported(spark: SparkSession, root: str) -> DataFrame:
+    """Every change in what the current daily mart showed for a day, with the day it first showed it."""
+    return reported.daily_sales_as_reported(_raw(spark, root, _ORDERS_ITEMS))

@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 
 from martsync.functions.time import poll_time
 from martsync.operators.conform import REASON
+from martsync.operators.lookup import ORDER_TABLES, order_records
 from martsync.session import new_run_dir
 from martsync.sources.feeds import read_feed, read_feeds
 from martsync.specs import SPECS, TABLE_NAMES
+from martsync.streaming import update_time
 from martsync.streaming.store import LandingStore
 from martsync.streaming.sync import PolledSource, SyncOptions, sync_table, sync_tables
 
@@ -161,3 +163,25 @@ def landing_lineage(spark: SparkSession, root: str) -> DataFrame:
         F.col("landed_max_updated_at").alias("max_updated_at"),
         "late_rows",
     )
+
+
+def sync_by_update_time(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps all nine copies current by update time; reports what each table's polls landed and missed."""
+    store, feeds = _store(spark, "update-time"), read_feeds(spark, root)
+    update_time.sync_by_update_time(spark, store, feeds, _options())
+    return _union([update_time.sync_report(store, t, df) for t, df in feeds.items()])
+
+
+def look_back_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Lands all tables by update time; reports per poll the late rows recovered by looking back, and those missed."""
+    store, feeds = _store(spark, "look-back"), read_feeds(spark, root)
+    update_time.sync_by_update_time(spark, store, feeds, _options())
+    return _union([update_time.recovery_report(store, t, df) for t, df in feeds.items()])
+
+
+def look_up_order(spark: SparkSession, root: str, order_id: str | None = None) -> DataFrame:
+    """Everything the copy holds about one order; about the one that sorts last if none is given."""
+    store, feeds = _store(spark, "look-up"), read_feeds(spark, root, ORDER_TABLES)
+    sync_tables(spark, store, feeds, _options())
+    wanted = order_id or feeds["shop_orders"].agg(F.max("order_id")).first()[0]
+    return order_records({t: store.landing(t) for t in feeds}, wanted)

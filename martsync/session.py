@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,3 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's landing tables, logs and checkpoints."""
     return f"{checkpoint_root(spark)}/martsync-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as a table in the shared working folder and reads it back.
+
+    What follows starts from the table: it isn't computed twice, and a lost
+    executor costs no earlier work.
+    """
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

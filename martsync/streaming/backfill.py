@@ -22,13 +22,13 @@ def backfill(store: LandingStore, table: str, snapshot: DataFrame, retry: RetryP
     mark is the largest stamp loaded; later polls resume after both. Rows that
     may not land go to quarantine. The log entry written last swaps table, mark
     and poll at once: until then, and for good if the load fails, readers see
-    the old table.
+    the old table. An empty snapshot leaves an empty table without a mark.
     """
     spec = store.spec(table)
     _, hi, _ = store.progress(table)
     source_max = snapshot.agg(F.max(spec.poll).alias("m")).first()["m"]
     last = max(x for x in (hi, source_max, -1) if x is not None)
     rows = snapshot.withColumn(spec.poll, F.lit(last + 1).cast("long"))
-    cycle = Cycle(table, store.next_cycle(table), last, last + 1, resets=True)
+    cycle = Cycle(table, store.next_cycle(table), last, last + 1, resets=True, may_be_empty=True)
     land_cycle(store, spec, rows, cycle, None, retry, conform=_as_read)
     return store.landing(table, spec)

@@ -123,7 +123,8 @@ class LandingStore:
     def checkpoint_path(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def read(self, path: str, schema: T.StructType) -> DataFrame:
+        """The table at ``path``; empty until something is written there."""
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -134,7 +135,7 @@ class LandingStore:
         base = SPECS[table]
         if not path_exists(self.spark, self.schema_path(table)):
             return base
-        rows = self._read(self.schema_path(table), SCHEMA_SCHEMA).orderBy("v").collect()
+        rows = self.read(self.schema_path(table), SCHEMA_SCHEMA).orderBy("v").collect()
         extra = [
             ColumnSpec(r.column_name, T._parse_datatype_string(r.column_type),
                        T._parse_datatype_string(r.column_type))
@@ -157,7 +158,7 @@ class LandingStore:
     # log
     def log(self, table: str) -> DataFrame:
         """Committed poll records of a table."""
-        return self._read(self.log_path(table), LOG_SCHEMA)
+        return self.read(self.log_path(table), LOG_SCHEMA)
 
     def logs(self, tables) -> DataFrame:
         return reduce(lambda a, b: a.unionByName(b), [self.log(t) for t in tables])
@@ -198,7 +199,7 @@ class LandingStore:
     # generations
     def generations(self, table: str) -> DataFrame:
         """Committed rewrites of a table."""
-        return self._read(self.generations_path(table), GEN_SCHEMA)
+        return self.read(self.generations_path(table), GEN_SCHEMA)
 
     def latest_generation(self, table: str, since: int = 0, upto: int | None = None):
         """The newest rewrite whose last covered cycle lies between ``since`` and ``upto``."""
@@ -229,17 +230,26 @@ class LandingStore:
         start = log.where("resets").agg(F.max("cycle").alias("c")).first()["c"] or 0
         gen = self.latest_generation(table, start, upto)
         after = gen["covers_cycle"] if gen else start - 1
-        parts = [self._read(self.compacted_path(table, gen["folder"]), schema)] if gen else []
+        parts = [self.read(self.compacted_path(table, gen["folder"]), schema)] if gen else []
         # Cycles are read by the folder names the log gives, so neither older
         # cycles nor what a failed attempt left behind is ever listed.
-        landed = log.where(F.col("cycle") > after).groupBy("cycle").agg(F.sum("rows_landed").alias("n")).where("n > 0")
-        paths = [f"{self.cycles_path(table)}/cycle={r['cycle']}" for r in landed.select("cycle").collect()]
-        if paths:
+        if paths := self._landed_paths(table, log.where(F.col("cycle") > after)):
             parts.append(self.spark.read.schema(schema).parquet(*paths))
         if not parts:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), parts).select(*s.names)
 
+    def _landed_paths(self, table: str, log: DataFrame) -> list[str]:
+        landed = log.groupBy("cycle").agg(F.sum("rows_landed").alias("n")).where("n > 0")
+        return [f"{self.cycles_path(table)}/cycle={r['cycle']}" for r in landed.select("cycle").collect()]
+
+    def landed_since(self, table: str, after: int | None, upto: int | None) -> DataFrame:
+        """The rows landed by the cycles after ``after`` up to ``upto``, and by no other."""
+        schema = self.spec(table).landing_schema()
+        new = self.log(table).where((F.col("cycle") > F.lit(-1 if after is None else after)) & (F.col("cycle") <= F.lit(-1 if upto is None else upto)))
+        paths = self._landed_paths(table, new)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def quarantine(self, table: str) -> DataFrame:
         """Committed rejected rows of a table, whole, with their reason."""
         from martsync.operators.conform import REASON
@@ -249,7 +259,7 @@ class LandingStore:
             T.StructField("cycle", T.LongType())
         )
         rejecting = self.log(table).where("rows_rejected > 0").select("cycle").distinct()
-        return self._read(self.quarantine_path(table), schema).join(rejecting, "cycle", "left_semi").drop("cycle")
+        return self.read(self.quarantine_path(table), schema).join(rejecting, "cycle", "left_semi").drop("cycle")
 
     def attempts(self, table: str) -> DataFrame:
-        return self._read(self.attempts_path(table), ATTEMPT_SCHEMA)
+        return self.read(self.attempts_path(table), ATTEMPT_SCHEMA)

@@ -66,7 +66,8 @@ class Cycle:
     """One write to a table: polls above ``lo`` up to ``hi``.
 
     ``epoch`` is the micro-batch of a file stream that it holds. A cycle that
-    ``resets`` replaces all that was landed before it.
+    ``resets`` replaces all that was landed before it. One that ``may_be_empty``
+    commits without rows too, with a log row for its last poll.
     """
 
     table: str
@@ -75,6 +76,7 @@ class Cycle:
     hi: int
     epoch: int | None = None
     resets: bool = False
+    may_be_empty: bool = False
 
 
 class PolledSource:
@@ -130,6 +132,14 @@ def _metrics_with_watermark(tagged: DataFrame, spec: TableSpec, previous) -> Dat
     return m
 
 
+def _no_metrics(spark: SparkSession, spec: TableSpec, poll: int, previous) -> DataFrame:
+    """What a poll without rows records: no counts, no stamps and the mark it started from."""
+    counts = [F.lit(0).cast("long").alias(c) for c in ("rows_read", "rows_rejected", "rows_landed", "null_stamped", "late_rows")]
+    stamps = [F.lit(None).cast("timestamp_ntz").alias(c) for c in ("min_updated_at", "max_updated_at", "landed_min_updated_at", "landed_max_updated_at")]
+    mark = F.lit(None).cast("timestamp_ntz") if previous is None else wall_clock(previous)
+    return spark.range(1).select(F.lit(spec.name).alias("table_name"), F.lit(poll).cast("long").alias("batch_id"), *counts, *stamps, mark.alias("watermark"))
+
+
 def land_cycle(
     store: LandingStore,
     spec: TableSpec,
@@ -154,7 +164,11 @@ def land_cycle(
             ok = ok.sortWithinPartitions(*spec.sort_key)
         rejected = tagged.where(F.col(REASON).isNotNull())
         now = _dt.datetime.now(_dt.timezone.utc)
-        log = _metrics_with_watermark(tagged, spec, previous_watermark).select(
+        if cycle.may_be_empty and tagged.isEmpty():
+            metrics = _no_metrics(store.spark, spec, cycle.hi, previous_watermark)
+        else:
+            metrics = _metrics_with_watermark(tagged, spec, previous_watermark)
+        log = metrics.select(
             "*",
             F.lit(cycle.lo).cast("long").alias("cycle_lo"),
             F.lit(cycle.hi).cast("long").alias("cycle_hi"),
@@ -169,9 +183,9 @@ def land_cycle(
             try:
                 if fault:
                     fault(spec.name, cycle.cycle, attempt, "before_write")
-                _write_partition(ok.withColumn("cycle", F.lit(cycle.cycle).cast("long")),
-                                 store.cycles_path(spec.name))
-                _write_partition(rejected.withColumn("cycle", F.lit(cycle.cycle).cast("long")),
+                write_partition(ok.withColumn("cycle", F.lit(cycle.cycle).cast("long")),
+                                 store.cycles_path(spec.name), find=spec.sort_key[0] if spec.sort_key else None)
+                write_partition(rejected.withColumn("cycle", F.lit(cycle.cycle).cast("long")),
                                  store.quarantine_path(spec.name))
                 if fault:
                     fault(spec.name, cycle.cycle, attempt, "before_commit")
@@ -194,10 +208,16 @@ def land_cycle(
         tagged.unpersist()
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "cycle"
-    ).parquet(path)
+def write_partition(df: DataFrame, path: str, by: str = "cycle", find: str | None = None) -> None:
+    """Writes a cycle's rows below ``path``, in place of what an earlier attempt left there.
+
+    A Bloom filter over column ``find`` lets a look-up of one value skip the files and
+    row groups that don't hold it.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if find:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{find}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    writer.partitionBy(by).parquet(path)
 
 
 @dataclasses.dataclass
@@ -312,12 +332,13 @@ def sync_tables(
     store: LandingStore,
     sources: dict[str, DataFrame | PolledSource],
     options: SyncOptions | None = None,
+    kind: type[TableSync] = TableSync,
 ) -> dict[str, TableSync]:
     """Runs one streaming query per table side by side, each with its own
     progress, and waits for all of them; a failure in one does not stop the
     others from finishing."""
     syncs = {
-        t: TableSync(
+        t: kind(
             spark, store, t, s if isinstance(s, PolledSource) else PolledSource(s), options
         )
         for t, s in sources.items()

@@ -16,7 +16,6 @@ from martsync.streaming import upkeep
 from martsync.streaming.backfill import backfill
 from martsync.streaming.extract import incremental_extract, look_back_extract
 from martsync.streaming.files import sync_change_files
-from martsync.streaming.live import LiveMart
 from martsync.streaming.store import LandingStore
 from martsync.streaming.sync import RetryPolicy, SyncOptions, sync_table
 
@@ -92,7 +91,7 @@ def test_a_cycle_committed_while_a_rewrite_starts_counts_once(spark, orders, mon
     assert store.landing("shop_orders").count() == orders.count()
 
 
-def test_rewrites_and_live_marts_work_again_after_a_crash(spark, orders, monkeypatch):
+def test_rewrites_work_again_after_a_crash(spark, orders, monkeypatch):
     store = new_store(spark, "rewrite-crash")
     sync_table(spark, store, "shop_orders", orders, OPTIONS)
 
@@ -103,10 +102,6 @@ def test_rewrites_and_live_marts_work_again_after_a_crash(spark, orders, monkeyp
         patch.setattr(store, "commit_generation", lost)
         upkeep.compact_small_files(store, "shop_orders")
     assert upkeep.compact_small_files(store, "shop_orders").count() == orders.count()
-    for _ in range(2):  # the second one starts where a stopped service left its snapshots
-        live = LiveMart(spark, store, "order_count", lambda t: t["shop_orders"].groupBy().count(), ("shop_orders",))
-        live.refresh()
-        assert live.read().first()["count"] == orders.select("order_id").distinct().count()
 
 
 def test_results_do_not_move_with_the_session_zone(spark, orders, sf0001):
