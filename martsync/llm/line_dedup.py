@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from martsync.llm.common import NOT_BLANK, bind, saved, set_apart, text_key
 
 MIN_WORDS = 50
+#: Slots that tell documents to edit from others: 4 MB of bits, whatever the number of documents.
+SLOTS = 1 << 25
+SLOTS_PER_MAP = 1 << 15
 
 
 def shortest_runs(lines: Column, min_words: int) -> Column:
@@ -101,7 +104,36 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = M
         F.split(whole, "\n"),
         lambda x: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_gone")), lambda i: F.get(x, i)), "\n"),
     )
-    joined = apart.join(gone, doc_id.eqNullSafe(gone["_id"]) & (text_key(whole) == gone["_key"]), "left")
-    text = F.when(F.col("_gone").isNull(), whole).otherwise(shortened)
-    kept = [(text if name == "text" else apart[at]).alias(name) for at, name in zip(apart.columns, docs.columns) if name != "lines_dropped"]
-    return joined.select(*kept, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("lines_dropped"))
+
+    def finished(rows: DataFrame, text: Column, lines_dropped: Column) -> DataFrame:
+        kept = [(text if name == "text" else rows[at]).alias(name) for at, name in zip(apart.columns, docs.columns) if name != "lines_dropped"]
+        return rows.select(*kept, lines_dropped.cast("int").alias("lines_dropped"))
+
+    marked = apart.join(F.broadcast(slot_maps(gone)), slot(doc_id, text_key(whole)).bitwiseAND(-SLOTS_PER_MAP) == F.col("_map"), "left")
+    suspect = F.coalesce(has_slot(F.col("_slots"), slot(doc_id, text_key(whole))), F.lit(False))
+    edited = marked.where(suspect).drop("_map", "_slots").join(gone, doc_id.eqNullSafe(gone["_id"]) & (text_key(whole) == gone["_key"]), "left")
+    edited = finished(edited, F.when(F.col("_gone").isNull(), whole).otherwise(shortened), F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
+    return finished(marked.where(~suspect), whole, F.lit(0)).unionByName(edited)
+
+
+def slot(doc_id: Column, key: Column) -> Column:
+    """The slot of a document."""
+    return F.pmod(F.xxhash64(doc_id, key), F.lit(SLOTS))
+
+
+def slot_maps(gone: DataFrame) -> DataFrame:
+    """The slots of documents to edit as bits, in maps of a fixed size: the first slot of each and its bits.
+
+    Only documents whose slot is set are joined to their edits; the texts of all others
+    aren't shuffled. If so many are edited that slots are shared by chance, more take the
+    join than need it, with the same result.
+    """
+    taken = gone.select(slot(gone["_id"], gone["_key"]).alias("slot"))
+    return taken.groupBy(F.col("slot").bitwiseAND(-SLOTS_PER_MAP).alias("_map")).agg(F.bitmap_construct_agg(F.col("slot") % SLOTS_PER_MAP).alias("_slots"))
+
+
+def has_slot(slots: Column, number: Column) -> Column:
+    """Whether a slot's bit is set in its map."""
+    at = number % SLOTS_PER_MAP
+    byte = F.conv(F.hex(F.substring(slots, (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.get(F.transform(F.array(byte), lambda b: F.floor(b / F.pow(F.lit(2), at % 8)) % 2 == 1), F.lit(0))
