@@ -37,13 +37,17 @@ LABELS = ("article", "main")
 #: What a tag costs that no labelled page has.
 UNSEEN = -0.5
 
+TOKEN_START = re.compile(r"<[a-zA-Z/!?]")
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*>""", re.S)
+#: The same for a page in which a quote is never closed: a tag ends at the next ">".
+LOOSE_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title")}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PART = re.compile(r"[a-z]+")
 _AROUND_NAMES = frozenset(AROUND_NAMES)
 _COMMENT_NAMES = frozenset("comment comments reply replies respond".split())
-_WHOLE_NAMES = frozenset("has with without no content main article post page site wrapper container layout".split())
+_HAVING = frozenset("has with without no".split())
+_WHOLE_NAMES = frozenset("content main article post page site wrapper container layout".split())
 
 Weights = dict[str, float]
 
@@ -51,7 +55,8 @@ Weights = dict[str, float]
 def is_around(name: str, attributes: str) -> bool:
     """Whether an element surrounds the content, by its own name or by the names it is given.
 
-    A name that also speaks of the whole ("has-sidebar", "content-footer") says nothing.
+    The last part of a name says what the element is: "post-comments" are comments,
+    a "sidebar-layout" is a layout. What an element has, as in "has-sidebar", says nothing.
     """
     if name in AROUND:
         return True
@@ -59,8 +64,8 @@ def is_around(name: str, attributes: str) -> bool:
         return False
     for match in NAMED.finditer(attributes):
         for given in (match[1] or match[2] or match[3] or "").lower().split():
-            parts = set(PART.findall(given))
-            if parts & (_COMMENT_NAMES if name in LABELS else _AROUND_NAMES) and not parts & _WHOLE_NAMES:
+            parts = PART.findall(given)
+            if (_COMMENT_NAMES if name in LABELS else _AROUND_NAMES).intersection(parts) and not _HAVING.intersection(parts) and parts[-1] not in _WHOLE_NAMES:
                 return True
     return False
 
@@ -88,11 +93,19 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
     A tag's kind is its name, with "/" before it at the element's end. An element
     that is hidden or surrounds the content is one token, with "-" before its name.
     """
-    at, broken = 0, {}
-    while match := TOKEN.search(page, at):
+    at, search, broken = 0, 0, {}
+    token, last = TOKEN, page.rfind(">")
+    while (start := TOKEN_START.search(page, search)) and (start.start() < last or page.startswith("<!--", start.start())):
+        match = token.match(page, start.start())
+        if not match and (match := LOOSE_TOKEN.match(page, start.start())):
+            token = LOOSE_TOKEN  # or each later tag would be searched to the end of the page
+        if not match:
+            search = start.start() + 1
+            continue
         if match.start() > at:
             yield "", page[at : match.start()]
         at = match.end()
+        search = at
         name = (match[2] or "").lower()
         if not name:
             continue
@@ -107,6 +120,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             yield f"-{name}", ""
         else:
             yield name, ""
+        search = at
     if at < len(page):
         yield "", page[at:]
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -136,3 +137,21 @@ def test_pipeline_returns_tokens_of_the_documents_it_keeps(spark):
     assert found.columns == ["doc_id", "n_tokens", "token_ids"]
     assert 0.5 * docs.count() < found.count() < docs.count()
     assert found.join(docs, "doc_id", "left_anti").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["post-comments", "page-footer", "site-sidebar", "main-menu", "article-share"])
+def test_blocks_with_compound_names_are_left_out(name):
+    page = f"<body><article><p>{'word ' * 50}</p><div class='{name}'><p>{'other ' * 20}</p></div></article></body>"
+    assert html.main_text(page, {}) == " ".join(["word"] * 50)
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "with-menu", "sidebar-layout", "post"])
+def test_wrappers_named_after_what_they_have_stay(name):
+    assert html.main_text(f"<body><div class='{name}'><p>{'word ' * 50}</p></div></body>", {}) == " ".join(["word"] * 50)
+
+
+def test_unclosed_quotes_cost_one_pass():
+    page = "<p>start</p>" + '<p title="x>word</p>' * 50_001
+    start = time.process_time()
+    assert html.main_text(page, {"p": -0.1, "/p": -0.1}).count("word") > 25_000
+    assert time.process_time() - start < 5
