@@ -10,7 +10,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsync.llm.common import ascii_lower, saved, text_key
+from martsync.llm.common import ascii_lower, bind, saved, text_key
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,9 @@ RULES = (
     Rule("code_host_token", r"(?:ghp|gho|ghs|ghu|ghr)_[A-Za-z0-9]{36,}"),
 )
 
+#: Matches of a text that are added up together.
+STEPS_AT_ONCE = 256
+
 #: Ways to match, each a set of trigrams that all must occur. No way: nothing is known.
 Query = frozenset[frozenset[str]]
 
@@ -107,7 +110,13 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), stop.alias("stop"))
         return F.struct(stop.alias("at"), F.when(step["value"] >= rule.least, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    scanned = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda seen: seen["spans"])
+    def add_block(seen: Column, block: Column) -> Column:
+        added = F.aggregate(block, F.struct(seen["at"].alias("at"), none.alias("spans")), add)
+        return bind(added, lambda x: F.struct(x["at"].alias("at"), F.concat(seen["blocks"], F.array(x["spans"])).alias("blocks")))
+
+    # Adding to a list copies it, so matches are gathered in short lists that are joined in the end.
+    blocks = bind(steps, lambda all: F.transform(F.sequence(F.lit(0), F.floor((F.size(all) - 1) / STEPS_AT_ONCE)), lambda n: F.slice(all, n * STEPS_AT_ONCE + 1, F.lit(STEPS_AT_ONCE))))
+    scanned = F.flatten(F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks")), add_block, lambda seen: seen["blocks"]))
     return F.when(F.regexp_like(text, F.lit(pattern)), scanned).otherwise(none)
 
 
