@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsync.llm.sampling import held_out, training_rows
@@ -16,9 +16,6 @@ from martsync.llm.sampling import held_out, training_rows
 DICTIONARY_BYTES = 64 << 10
 PIECE_BYTES = 2 << 10
 LEVEL = 3
-#: A labelled document gives at most this many characters, in stretches taken evenly from its whole length.
-EXCERPT_CHARS = 16 << 10
-STRETCHES = 8
 
 
 def pieces(text: bytes) -> list[bytes]:
@@ -89,16 +86,9 @@ def train(texts: list[bytes], labels: np.ndarray) -> CompressionModel:
     return model
 
 
-def excerpt(text: Column) -> Column:
-    """The text, or stretches from its start to its end if it is long."""
-    width = EXCERPT_CHARS // STRETCHES
-    starts = [F.floor((F.length(text) - width) * n / (STRETCHES - 1)).cast("int") + 1 for n in range(STRETCHES)]
-    return F.when(F.length(text) <= EXCERPT_CHARS, text).otherwise(F.concat(*(F.substring(text, at, F.lit(width)) for at in starts)))
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> CompressionModel:
-    """Train on at most ``sample`` labelled documents that are not held out."""
-    rows = training_rows(docs, labels, "quality", sample, excerpt(F.coalesce("text", F.lit(""))).cast("binary").alias("text"), F.xxhash64("doc_id").alias("order")).toPandas().sort_values("order")
+    """Train on the whole texts of at most ``sample`` labelled documents that are not held out."""
+    rows = training_rows(docs, labels, "quality", sample, F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.xxhash64("doc_id").alias("order")).toPandas().sort_values("order")
     return train([bytes(t) for t in rows["text"]], rows["label"].to_numpy(np.float64))
 
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -76,11 +77,12 @@ def test_every_labelled_text_reaches_its_dictionary():
         assert len(dictionary) <= quality_model.DICTIONARY_BYTES
 
 
-def test_excerpts_span_the_whole_text(spark):
-    long = "".join(f"{n:07} " for n in range(10_000))
-    short, found = (r[0] for r in spark.createDataFrame([("é" * 9,), (long,)], "text string").select(quality_model.excerpt(F.col("text"))).collect())
-    assert short == "é" * 9 and len(found) == quality_model.EXCERPT_CHARS
-    assert found.startswith(long[:2000]) and found.endswith(long[-2000:]) and "0005" in found
+def test_labelled_texts_are_used_whole(spark, monkeypatch):
+    texts = {n: f"{n} " * 50_000 for n in range(6)}
+    seen = []
+    monkeypatch.setattr(quality_model, "train", lambda texts, labels: seen.extend(texts))
+    quality_model.fit_quality(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame([(n, 1, 0) for n in texts], LABELS))
+    assert sorted(seen) == sorted(t.encode() for n, t in texts.items() if zlib.crc32(str(n).encode()) % 3 != 1)
 
 
 def test_a_harmless_word_may_be_toxic_beside_another():
