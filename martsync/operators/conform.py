@@ -103,11 +103,6 @@ def with_reject_reason(df: DataFrame, s: TableSpec) -> DataFrame:
     return df.withColumn(REASON, reject_reason(s))
 
 
-def tag_table_name(df: DataFrame, name: str, column: str = "table_name") -> DataFrame:
-    """Labels rows with their table, for logs and routing."""
-    return df.withColumn(column, F.lit(name))
-
-
 def insert_rows(
     spark: SparkSession,
     s: TableSpec,

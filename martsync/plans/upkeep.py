@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from martsync.plans.sync import _options, _store, _union
 from martsync.sources.feeds import read_feed, read_feeds
 from martsync.specs import KEYED_TABLES, SPECS
 from martsync.streaming import upkeep
-from martsync.streaming.sync import PolledSource, RetryPolicy, SyncOptions, TableSync, sync_table, sync_tables
+from martsync.streaming.sync import sync_table, sync_tables
 
 RESUME_STOP_BATCH = 2099520  # the poll of 2025-09-01 00:00:00
 RATE_LIMIT_ROWS = 100_000
@@ -26,50 +24,6 @@ def resume_after_stop(spark: SparkSession, root: str, stop_batch: int = RESUME_S
     return sync_table(spark, store, "shop_orders", feed, _options())
 
 
-class FaultDrill:
-    """Fails chosen write attempts, to drill the retry path.
-
-    Cycle numbers are taken in order of arrival: the first cycle fails once
-    before writing, the second fails twice, once after its data is written
-    but before the commit.
-    """
-
-    def __init__(self):
-        self.seen: list[int] = []
-        self.lock = threading.Lock()
-
-    def __call__(self, table: str, cycle: int, attempt: int, stage: str) -> None:
-        with self.lock:
-            if cycle not in self.seen:
-                self.seen.append(cycle)
-            order = self.seen.index(cycle)
-        if order == 0 and attempt == 1 and stage == "before_write":
-            raise OSError("drill: landing write refused")
-        if order == 1 and attempt == 1 and stage == "before_commit":
-            raise OSError("drill: lost connection after the data write")
-        if order == 1 and attempt == 2 and stage == "before_write":
-            raise OSError("drill: landing write refused again")
-
-
-def retry_failed_write(spark: SparkSession, root: str, max_rows_per_trigger: int | None = None) -> DataFrame:
-    """The orders sync with failing writes that are retried; lands exactly once."""
-    store = _store(spark, "retry")
-    feed = read_feed(spark, root, "shop_orders")
-    cap = max_rows_per_trigger or _half_feed(feed)
-    opts = _options(
-        max_rows_per_trigger=cap,
-        retry=RetryPolicy(attempts=5, first_wait=0.05, factor=2.0),
-        fault=FaultDrill(),
-    )
-    return sync_table(spark, store, "shop_orders", feed, opts)
-
-
-def _half_feed(feed: DataFrame) -> int:
-    """A cap that splits the feed into a few cycles."""
-    n = feed.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return max(1, n // 3)
-
-
 def rate_limited_sync(spark: SparkSession, root: str, cap: int = RATE_LIMIT_ROWS) -> DataFrame:
     """The geolocation sync with at most ``cap`` delivered rows per trigger."""
     store = _store(spark, "rate-limited")

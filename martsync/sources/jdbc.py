@@ -25,7 +25,7 @@ from martsync.streaming.extract import look_back_extract
 
 
 def _reader(spark: SparkSession, url: str, properties: Mapping[str, str] | None, fetch_size: int):
-    r = spark.read.format("jdbc").option("url", url).option("fetchsize", str(fetch_size))
+    r = spark.read.format("jdbc").option("url", url).option("fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true")
     for k, v in (properties or {}).items():
         r = r.option(k, v)
     return r
@@ -92,7 +92,7 @@ def jdbc_snapshot(
             "dbtable", source
         ).load()
     elif s.key:
-        props = {"url": url, "fetchsize": str(fetch_size), **(properties or {})}
+        props = {"url": url, "fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
         df = spark.read.jdbc(url, source, predicates=hash_predicates(s.key, slices), properties=props)
     else:
         raise ValueError(f"{s.name} has no key; give a range column and bounds")
