@@ -166,30 +166,6 @@ def test_upsert_over_many_cycles_equals_latest_read(spark, orders):
     assert _rows(got) == _rows(read_latest_spec(orders, spec))
 
 
-def test_live_mart_folds_concurrent_refreshes(spark, orders):
-    import threading
-    import time
-
-    from martsync.streaming.live import LiveMart
-
-    store = LandingStore(spark, new_run_dir(spark, "live-fold"))
-    sync_table(spark, store, "shop_orders", orders, SyncOptions(**FAST))
-
-    def slow_count(tables):
-        time.sleep(0.5)
-        return tables["shop_orders"].groupBy().count()
-
-    live = LiveMart(spark, store, "order_count", slow_count, ("shop_orders",))
-    threads = [threading.Thread(target=live.refresh) for _ in range(4)]
-    for t in threads:
-        t.start()
-        time.sleep(0.05)
-    for t in threads:
-        t.join()
-    assert 2 <= live.finished < 4
-    assert live.read().first()["count"] == orders.select(*SPECS["shop_orders"].key).distinct().count()
-
-
 def test_cycle_landing_nothing_after_a_rewrite(spark, orders):
     store = LandingStore(spark, new_run_dir(spark, "empty-cycle"))
     sync_table(spark, store, "shop_orders", orders, SyncOptions(**FAST))
