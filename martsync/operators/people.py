@@ -1,10 +1,10 @@
-"""How many different people bought within a period, from small summaries by day."""
+"""How many different people bought within a period, and how many came back."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsync.functions.time import to_date
@@ -33,3 +33,22 @@ def active_customers(summaries: DataFrame, days: int = 30) -> DataFrame:
     return summaries.select("state", reached.alias("active_date"), "buyers").groupBy("state", "active_date").agg(
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("active_customers")
     )
+
+
+def cohort_retention(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per month of first purchase, the people who bought in it and in each later month.
+
+    Delivered orders with a purchase time and a known person count. A person is reduced to
+    the months they bought in before anything is compared, however many orders they placed.
+    """
+    orders = filter_status(tables["shop_orders"]).where(F.col("order_purchase_timestamp").isNotNull())
+    bought = orders.select("customer_id", F.trunc(to_date("order_purchase_timestamp"), "month").alias("month"))
+    people = tables["customers"].where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    months = bought.join(people, "customer_id").select("customer_unique_id", "month").distinct()
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("active_customers"))
+    joined = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", joined).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers", (F.col("active_customers") / F.col("cohort_customers")).alias("retention")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsync.operators import geo, people, reported
+from martsync.operators import facts, geo, payments, people, reported
 from martsync.operators import marts as M
 from martsync.session import stored
 from martsync.sources.feeds import read_feeds
@@ -62,6 +62,9 @@ _BUYERS_USED = {
     "order_items": (),
     "customers": ("customer_unique_id", "customer_state"),
 }
+_COHORTS_USED = {"shop_orders": ("order_status", "customer_id", "order_purchase_timestamp"), "customers": ("customer_unique_id",)}
+_GAPS_USED = {"shop_orders": ("order_status",), "order_items": ("price", "freight_value"), "order_payments": ("payment_value",)}
+_FACTS_USED = {"shop_orders": ("order_status", "customer_id", "order_purchase_timestamp"), "order_items": ("product_id", "seller_id", "price")}
 _BASKETS_USED = {"shop_orders": ("order_status",), "order_items": ("product_id",)}
 
 
@@ -239,3 +242,19 @@ def active_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
 def daily_sales_as_reported(spark: SparkSession, root: str) -> DataFrame:
     """Every change in what the current daily mart showed for a day, with the day it first showed it."""
     return reported.daily_sales_as_reported(_raw(spark, root, _ORDERS_ITEMS))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first purchase, the share of people who buy again in each later month."""
+    return people.cohort_retention(_current(spark, root, _COHORTS_USED))
+
+
+def order_payment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments differ from what was billed: unpaid, refundable or paid twice."""
+    return payments.payment_gaps(_current(spark, root, _GAPS_USED))
+
+
+def sales_facts_as_of_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the sales fact table, each item placed as of its purchase, and reads it back."""
+    versions = _raw(spark, root, ("customers", "sellers", "products"))
+    return stored(spark, facts.sales_facts(_current(spark, root, _FACTS_USED), versions), "sales-facts")
