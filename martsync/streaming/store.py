@@ -1,22 +1,22 @@
-"""The landing store: append-only landing tables, quarantine, sync log and
-generations, all as Parquet under one root folder.
+"""The landing store: append-only landing tables, quarantine and sync log, as plain
+Parquet folders under one root.
 
 Layout per table::
 
-    landing/<table>/cycles/cycle=<c>/     rows landed by one sync cycle
-    landing/<table>/compacted/<folder>/   a rewrite of the table (compaction)
-    quarantine/<table>/cycle=<c>/         rejected rows, whole, with a reason
-    log/<table>/cycle=<c>/                one row per poll of the cycle
-    generations/<table>/gen=<g>/          which cycles a rewrite replaces
+    landing/<table>/cycles/cycle=<c>/        rows landed by one sync cycle
+    landing/<table>/rewritten/<folder>/      the table rewritten, as compaction does
+    quarantine/<table>/cycle=<c>/            rejected rows, whole, with a reason
+    log/<table>/cycle=<c>/                   one row per poll of the cycle
     attempts/<table>/cycle=<c>/attempt=<n>/  outcome of each write attempt
-    schema/<table>/v=<n>/                 columns added to the table
-    checkpoints/<name>/                   Structured Streaming progress
+    added_columns/<table>/                   an empty file with the columns added to the table
+    checkpoints/<name>/                      Structured Streaming progress
 
 A cycle's data is written with dynamic partition overwrite, so writing the
 same cycle again replaces it. The log row is written last and commits the
 cycle: readers see only committed cycles, so a failed or repeated attempt is
 never visible and never doubles a batch. Cycles of a table are numbered 0, 1,
-2, ... whoever writes them: polls, change files or a backfill.
+2, ... whoever writes them: polls, change files or a backfill. A rewrite adds
+a row to the log of the last cycle it holds, which points readers to its folder.
 """
 
 from __future__ import annotations
@@ -47,21 +47,12 @@ LOG_SCHEMA = T.StructType(
         T.StructField("cycle_hi", T.LongType()),
         T.StructField("source_epoch", T.LongType()),
         T.StructField("resets", T.BooleanType()),
+        T.StructField("rewritten_to", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("cycle", T.LongType()),
     ]
 )
 
-GEN_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("covers_cycle", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("gen", T.LongType()),
-    ]
-)
-
 ATTEMPT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -74,15 +65,6 @@ ATTEMPT_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMA_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType()),
-        T.StructField("column_type", T.StringType()),
-        T.StructField("v", T.LongType()),
-    ]
-)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -102,8 +84,8 @@ class LandingStore:
     def cycles_path(self, table: str) -> str:
         return f"{self.root}/landing/{table}/cycles"
 
-    def compacted_path(self, table: str, folder: str) -> str:
-        return f"{self.root}/landing/{table}/compacted/{folder}"
+    def rewritten_path(self, table: str, folder: str) -> str:
+        return f"{self.root}/landing/{table}/rewritten/{folder}"
 
     def quarantine_path(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"
@@ -111,14 +93,11 @@ class LandingStore:
     def log_path(self, table: str) -> str:
         return f"{self.root}/log/{table}"
 
-    def generations_path(self, table: str) -> str:
-        return f"{self.root}/generations/{table}"
-
     def attempts_path(self, table: str) -> str:
         return f"{self.root}/attempts/{table}"
 
-    def schema_path(self, table: str) -> str:
-        return f"{self.root}/schema/{table}"
+    def added_columns_path(self, table: str) -> str:
+        return f"{self.root}/added_columns/{table}"
 
     def checkpoint_path(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -132,33 +111,25 @@ class LandingStore:
     # schema
     def spec(self, table: str) -> TableSpec:
         """The table's spec, widened by every column added since it was created."""
-        base = SPECS[table]
-        if not path_exists(self.spark, self.schema_path(table)):
-            return base
-        rows = self.read(self.schema_path(table), SCHEMA_SCHEMA).orderBy("v").collect()
-        extra = [
-            ColumnSpec(r.column_name, T._parse_datatype_string(r.column_type),
-                       T._parse_datatype_string(r.column_type))
-            for r in rows
-        ]
-        return base.with_columns(*extra) if extra else base
+        path = self.added_columns_path(table)
+        if not path_exists(self.spark, path):
+            return SPECS[table]
+        added = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        return SPECS[table].with_columns(*[ColumnSpec(c.name, c.dataType, c.dataType) for c in added])
 
     def add_column(self, table: str, name: str, type_ddl: str) -> TableSpec:
         """Widens the table in place: old files read the new column as NULL."""
         current = self.spec(table)
         if name in current.names:
             return current
-        v = len(current.extra)
-        df = self.spark.createDataFrame([(name, type_ddl, v)], SCHEMA_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "v"
-        ).parquet(self.schema_path(table))
+        added = T.StructType([T.StructField(c.name, c.landing_type) for c in current.extra]).add(name, T.DataType.fromDDL(type_ddl))
+        self.spark.createDataFrame([], added).write.mode("append").parquet(self.added_columns_path(table))
         return self.spec(table)
 
     # log
     def log(self, table: str) -> DataFrame:
         """Committed poll records of a table."""
-        return self.read(self.log_path(table), LOG_SCHEMA)
+        return self.read(self.log_path(table), LOG_SCHEMA).where("rewritten_to IS NULL").drop("rewritten_to")
 
     def logs(self, tables) -> DataFrame:
         return reduce(lambda a, b: a.unionByName(b), [self.log(t) for t in tables])
@@ -179,7 +150,8 @@ class LandingStore:
 
     def write_log(self, table: str, rows: DataFrame) -> None:
         """Commits a cycle: its poll records, written as one small file."""
-        rows.select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").option(
+        names = [c for c in LOG_SCHEMA.fieldNames() if c != "rewritten_to"]
+        rows.select(*names).coalesce(1).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("cycle").parquet(self.log_path(table))
 
@@ -196,24 +168,22 @@ class LandingStore:
             "cycle", "attempt"
         ).parquet(self.attempts_path(table))
 
-    # generations
-    def generations(self, table: str) -> DataFrame:
-        """Committed rewrites of a table."""
-        return self.read(self.generations_path(table), GEN_SCHEMA)
+    # rewrites
+    def commit_rewrite(self, table: str, cycle: int, folder: str) -> None:
+        """From now on ``folder`` is read in place of the cycles up to ``cycle``."""
+        row = self.spark.range(1).select(
+            F.lit(table).alias("table_name"), F.lit(folder).alias("rewritten_to"),
+            F.current_timestamp().alias("committed_at"), F.lit(cycle).cast("long").alias("cycle"),
+        )
+        row.coalesce(1).write.mode("append").partitionBy("cycle").parquet(self.log_path(table))
 
-    def latest_generation(self, table: str, since: int = 0, upto: int | None = None):
-        """The newest rewrite whose last covered cycle lies between ``since`` and ``upto``."""
-        gens = self.generations(table).where(F.col("covers_cycle") >= since)
+    def last_rewrite(self, table: str, since: int, upto: int | None = None) -> tuple[int, str] | None:
+        """The last cycle and the folder of the newest rewrite that ends between two cycles."""
+        found = self.read(self.log_path(table), LOG_SCHEMA).where(F.col("rewritten_to").isNotNull() & (F.col("cycle") >= since))
         if upto is not None:
-            gens = gens.where(F.col("covers_cycle") <= upto)
-        row = gens.orderBy(F.col("covers_cycle").desc(), F.col("gen").desc()).first()
-        return row.asDict() if row else None
-
-    def commit_generation(self, table: str, gen: int, covers_cycle: int, kind: str, folder: str) -> None:
-        df = self.spark.createDataFrame([(table, covers_cycle, kind, folder, gen)], GEN_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "gen"
-        ).parquet(self.generations_path(table))
+            found = found.where(F.col("cycle") <= upto)
+        row = found.orderBy(F.desc("cycle"), F.desc("committed_at")).select("cycle", "rewritten_to").first()
+        return tuple(row) if row else None
 
     # reads
     def landing(self, table: str, spec: TableSpec | None = None, upto: int | None = None) -> DataFrame:
@@ -228,9 +198,8 @@ class LandingStore:
         if upto is not None:
             log = log.where(F.col("cycle") <= upto)
         start = log.where("resets").agg(F.max("cycle").alias("c")).first()["c"] or 0
-        gen = self.latest_generation(table, start, upto)
-        after = gen["covers_cycle"] if gen else start - 1
-        parts = [self.read(self.compacted_path(table, gen["folder"]), schema)] if gen else []
+        after, folder = self.last_rewrite(table, start, upto) or (start - 1, None)
+        parts = [self.read(self.rewritten_path(table, folder), schema)] if folder else []
         # Cycles are read by the folder names the log gives, so neither older
         # cycles nor what a failed attempt left behind is ever listed.
         if paths := self._landed_paths(table, log.where(F.col("cycle") > after)):

@@ -1,8 +1,8 @@
 """Rewrites of landing tables: compaction, newest-version merge, dedup, backfill.
 
 A rewrite reads the table as readers see it, writes the result to a new
-generation folder, then commits a generation record naming the last cycle it
-covers. Readers switch to the new generation at that commit and never see a
+folder, then adds a row to the sync log that points to it and names the last cycle
+it covers. Readers switch to the new folder at that commit and never see a
 half-written table; cycles a running sync commits after the covered one stay
 visible on top of it, so no batch is lost or doubled.
 """
@@ -22,11 +22,6 @@ from martsync.streaming.store import LandingStore
 DEFAULT_ROWS_PER_FILE = 5_000_000
 
 
-def _next_gen(store: LandingStore, table: str) -> int:
-    last = store.generations(table).agg(F.max("gen").alias("gen")).first()["gen"]
-    return 1 if last is None else last + 1
-
-
 def _row_estimate(store: LandingStore, table: str) -> int:
     """Landed rows per the sync log: sizes the rewrite without scanning data."""
     v = store.log(table).agg(F.sum("rows_landed").alias("n")).first()["n"]
@@ -37,7 +32,6 @@ def rewrite(
     store: LandingStore,
     table: str,
     transform=None,
-    kind: str = "compacted",
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> DataFrame:
     """Rewrites ``table`` into fewer, larger files ordered by its sort key.
@@ -64,15 +58,15 @@ def rewrite(
         rows.repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)
         .write.mode("errorifexists")
-        .parquet(store.compacted_path(table, folder))
+        .parquet(store.rewritten_path(table, folder))
     )
-    store.commit_generation(table, _next_gen(store, table), committed, kind, folder)
+    store.commit_rewrite(table, committed, folder)
     return store.landing(table, spec)
 
 
 def compact_small_files(store: LandingStore, table: str, **kw) -> DataFrame:
     """Merges the small per-cycle files, keeping every row and version."""
-    return rewrite(store, table, None, "compacted", **kw)
+    return rewrite(store, table, **kw)
 
 
 def compact_latest(store: LandingStore, table: str, **kw) -> DataFrame:
@@ -80,7 +74,7 @@ def compact_latest(store: LandingStore, table: str, **kw) -> DataFrame:
     spec = store.spec(table)
     if not spec.keyed:
         return store.landing(table, spec)
-    return rewrite(store, table, lambda df: read_latest_spec(df, spec), "latest", **kw)
+    return rewrite(store, table, lambda df: read_latest_spec(df, spec), **kw)
 
 
 def compact_latest_tables(
@@ -100,7 +94,7 @@ def compact_latest_tables(
 def deduplicate(store: LandingStore, table: str, **kw) -> DataFrame:
     """Collapses rows equal in every column but ``batch_id``; run on request only."""
     spec = store.spec(table)
-    return rewrite(store, table, lambda df: collapse_identical(df, spec.poll), "deduplicated", **kw)
+    return rewrite(store, table, lambda df: collapse_identical(df, spec.poll), **kw)
 
 
 def evolve_schema(store: LandingStore, table: str, column: str, type_ddl: str = "string"):

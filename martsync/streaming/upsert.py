@@ -1,151 +1,90 @@
-"""Streaming upsert: keep a current-state table merged with each polled batch.
+"""Streaming upsert: a table of current rows, merged with each polled batch.
 
-Parquet has no MERGE, so the current-state table is hash-bucketed by key and
-each cycle rewrites only the buckets its rows touch, into a new generation
-folder. A small manifest records, per generation, the buckets it rewrote and
-the cycle it covers; readers take each bucket from its newest generation. A
-cycle costs the size of the buckets it touches, not of the whole table.
+The table is plain Parquet, partitioned by a hash of the key, so a batch costs the
+partitions that it touches. Each batch first saves its merged rows, then notes its last
+poll, then overwrites the touched partitions with the saved rows::
+
+    current/<table>/rows/bucket=<b>/   the current rows
+    current/<table>/saved/<0 or 1>/    merged rows of the last two batches
+    current/<table>/progress/          the last poll of each merged batch
+
+A stream that starts again overwrites the partitions of the last noted batch once more.
+That repairs a crash half-way and otherwise changes nothing. While partitions are being
+overwritten, another session may find some of them missing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from martsync.operators.versions import read_latest
-from martsync.streaming.store import path_exists
-from martsync.streaming.sync import Cycle, PolledSource
-
-BUCKET = "bucket"
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("covers_cycle", T.LongType()),
-        T.StructField("upper_batch", T.LongType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("gen", T.LongType()),
-    ]
-)
-
-
-class CurrentStateTable:
-    """A keyed current-state table under ``root``, merged by generations."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 key: tuple[str, ...], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.buckets = buckets
+from martsync.streaming.store import LandingStore
+from martsync.streaming.sync import PolledSource, SyncOptions, TableSync, write_partition
+
+BUCKETS = 256
+PROGRESS = "batches long, last_poll long, buckets int"
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
-
-    def data_path(self, folder: str) -> str:
-        return f"{self.root}/data/{folder}"
-
-    def manifest(self) -> DataFrame:
-        if not path_exists(self.spark, self.manifest_path):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-
-    def progress(self) -> tuple[int | None, int | None]:
-        """(last merged generation, the largest poll merged so far)."""
-        r = self.manifest().agg(F.max("gen").alias("g"), F.max("upper_batch").alias("b")).first()
-        return r["g"], r["b"]
-
-    def _bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-
-    def read(self, only_buckets: list[int] | None = None) -> DataFrame:
-        """The current rows, each bucket from the newest generation that wrote it.
-
-        The newest generation per bucket comes from the manifest, one row per
-        bucket, and only those folders are read: older generations are never
-        listed, however many cycles have run.
-        """
-        newest = self.manifest().groupBy(BUCKET).agg(F.max_by("folder", "gen").alias("folder"))
-        if only_buckets is not None:
-            newest = newest.where(F.col(BUCKET).isin(only_buckets))
-        paths = [f"{self.data_path(r['folder'])}/{BUCKET}={r[BUCKET]}" for r in newest.collect()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def merge(self, rows: DataFrame, cycle: Cycle, version: str, poll: str) -> None:
-        """Merges a batch: a row replaces the stored one when it is newer."""
-        gen, _ = self.progress()
-        gen = 0 if gen is None else gen + 1
-        batch = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of()).persist()
-        try:
-            touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            stored = self.read(touched).withColumn(BUCKET, self._bucket_of())
-            merged = read_latest(stored.unionByName(batch), self.key, version, poll)
-            folder = uuid.uuid4().hex  # a new one for each attempt: an earlier crash may have left files
-            merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(
-                self.data_path(folder)
-            )
-            self.spark.createDataFrame(
-                [(b, cycle.cycle, cycle.hi, folder, gen) for b in touched], MANIFEST_SCHEMA
-            ).coalesce(1).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("gen").parquet(self.manifest_path)
-        finally:
-            batch.unpersist()
-
-
-def upsert_stream(
-    spark: SparkSession,
-    table: CurrentStateTable,
-    source: PolledSource,
-    checkpoint: str,
-    version: str = "updated_at",
-    max_rows_per_trigger: int | None = 1_000_000,
-    every: str = "10 seconds",
-    drain: bool = True,
-) -> DataFrame:
-    """Streams polled batches into ``table`` until drained; returns its rows.
-
-    A restart resumes after the largest poll merged; replaying a batch changes
-    nothing, since merging keeps the newest version by the same rule.
+
+class Upsert(TableSync):
+    """A stream whose every batch replaces rows by newer ones with the same key.
+
+    ``buckets`` is the number of partitions of a new table; an existing one keeps its own.
     """
-    import threading
-
-    done = threading.Event()
-
-    def each(_df, _epoch):
-        if done.is_set():
-            return
-        _, upper = table.progress()
-        after = upper if upper is not None else -1
-        hi = source.next_bound(after, max_rows_per_trigger, None)
-        if hi is None:
-            if drain:
-                done.set()
-            return
-        table.merge(source.window(after, hi), Cycle("current", after, after, hi), version, source.poll)
-
-    q = (
-        spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        .writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=every)
-        .start()
-    )
-    try:
-        while not done.is_set():
-            if q.awaitTermination(0.05):
-                break
-    finally:
-        q.stop()
-    if q.exception() is not None:
-        raise RuntimeError(f"upsert stream stopped: {q.exception()}")
-    return table.read()
+
+    def __init__(self, spark: SparkSession, store: LandingStore, table: str, source: PolledSource,
+                 options: SyncOptions | None = None, buckets: int = BUCKETS):
+        super().__init__(spark, store, table, source, options)
+        self.spec = store.spec(table)
+        self.path = f"{store.root}/current/{table}"
+        self.buckets = buckets
+        self.repaired = False
+
+    def progress(self) -> tuple[int, int, int]:
+        """The number of merged batches, the last poll in them, and the table's partitions."""
+        noted = self.store.read(f"{self.path}/progress", StructType.fromDDL(PROGRESS))
+        last = noted.agg(F.max(F.struct(*noted.columns)).alias("last")).first()["last"]
+        return tuple(last) if last else (0, -1, self.buckets)
+
+    def _partitions(self, folder: str) -> DataFrame:
+        return self.store.read(f"{self.path}/{folder}", self.spec.feed_schema().add("bucket", "integer"))
+
+    def _replace(self, batch: int) -> None:
+        write_partition(self._partitions(f"saved/{batch % 2}"), f"{self.path}/rows", by="bucket")
+
+    def run_once(self) -> bool:
+        """Merges the next polls; False when there are none."""
+        batches, after, buckets = self.progress()
+        if batches and not self.repaired:
+            self._replace(batches)
+        self.repaired = True
+        last = self.source.next_bound(after, self.options.max_rows_per_trigger, self.options.until_batch)
+        if last is None:
+            return False
+        s = self.spec
+        bucket = F.pmod(F.xxhash64(*s.key), F.lit(buckets)).cast("int")
+        rows = self.source.window(after, last).select(*s.feed_schema().fieldNames(), bucket.alias("bucket"))
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        known = self._partitions("rows").where(F.col("bucket").isin(touched))
+        merged = read_latest(known.unionByName(rows), s.key, s.version, s.poll).repartition("bucket")
+        saved = merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket")
+        saved.parquet(f"{self.path}/saved/{(batches + 1) % 2}")
+        noted = self.spark.createDataFrame([(batches + 1, last, buckets)], PROGRESS)
+        noted.coalesce(1).write.mode("append").parquet(f"{self.path}/progress")
+        self._replace(batches + 1)
+        self.cycles += 1
+        return True
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._partitions("rows").drop("bucket")
+
+
+def upsert_table(spark: SparkSession, store: LandingStore, table: str, source: DataFrame,
+                 options: SyncOptions | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Merges one feed into its table of current rows until it is drained; returns that table."""
+    upsert = Upsert(spark, store, table, PolledSource(source), options, buckets)
+    upsert.start()
+    upsert.wait()
+    return upsert.read()

@@ -99,7 +99,7 @@ def test_rewrites_work_again_after_a_crash(spark, orders, monkeypatch):
         raise OSError("made-up crash before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store, "commit_generation", lost)
+        patch.setattr(store, "commit_rewrite", lost)
         upkeep.compact_small_files(store, "shop_orders")
     assert upkeep.compact_small_files(store, "shop_orders").count() == orders.count()
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from martsync.operators.conform import FieldMappingError, translate_field_names
+from martsync.operators.versions import read_latest_spec
 from martsync.session import new_run_dir
 from martsync.sources.feeds import read_feed
 from martsync.specs import SPECS
 from martsync.streaming import upkeep
 from martsync.streaming.store import LandingStore
-from martsync.streaming.sync import RetryPolicy, SyncError, SyncOptions, sync_table
+from martsync.streaming.sync import PolledSource, RetryPolicy, SyncError, SyncOptions, sync_table
+from martsync.streaming.upsert import Upsert, upsert_table
 
 FAST = dict(every="0 seconds", retry=RetryPolicy(attempts=3, first_wait=0.01))
 
@@ -83,8 +85,6 @@ def test_exhausted_retries_stop_and_land_nothing(spark, orders):
 
 
 def test_compaction_keeps_latest_reads(spark, orders):
-    from martsync.operators.versions import read_latest_spec
-
     store = LandingStore(spark, new_run_dir(spark, "compact"))
     landed = sync_table(spark, store, "shop_orders", orders, SyncOptions(**FAST))
     before = _rows(read_latest_spec(landed, SPECS["shop_orders"]))
@@ -151,19 +151,35 @@ def test_rejects_are_quarantined_with_reason(spark, sf001):
     assert landed.where("review_id IS NULL OR order_id IS NULL").count() == 0
 
 
-def test_upsert_over_many_cycles_equals_latest_read(spark, orders):
-    from martsync.operators.versions import read_latest_spec
-    from martsync.streaming.sync import PolledSource
-    from martsync.streaming.upsert import CurrentStateTable, upsert_stream
-
-    spec = SPECS["shop_orders"]
-    run = new_run_dir(spark, "upsert-cycles")
-    table = CurrentStateTable(spark, f"{run}/current", spec.feed_schema(), spec.key, buckets=4)
-    got = upsert_stream(spark, table, PolledSource(orders), f"{run}/checkpoint",
-                        max_rows_per_trigger=150, every="0 seconds")
-    gens, _ = table.progress()
-    assert gens is not None and gens >= 2
-    assert _rows(got) == _rows(read_latest_spec(orders, spec))
+def test_upsert_over_many_batches_equals_latest_read(spark, orders):
+    store = LandingStore(spark, new_run_dir(spark, "upsert-batches"))
+    options = SyncOptions(**FAST | {"max_rows_per_trigger": 150})
+    got = upsert_table(spark, store, "shop_orders", orders, options, buckets=4)
+    assert _rows(got) == _rows(read_latest_spec(orders, SPECS["shop_orders"]))
+    again = Upsert(spark, store, "shop_orders", PolledSource(orders), options, buckets=7)
+    batches, last, buckets = again.progress()
+    assert batches > 2 and buckets == 4 and last == orders.agg(F.max("batch_id")).first()[0]
+
+
+@pytest.mark.parametrize("lost", ["before the batch is noted", "before its partitions are replaced"])
+def test_upsert_resumes_after_a_crash(spark, orders, monkeypatch, lost):
+    store = LandingStore(spark, new_run_dir(spark, "upsert-crash"))
+    early = PolledSource(orders.where("batch_id <= 1000000"))
+    assert Upsert(spark, store, "shop_orders", early, buckets=4).run_once()
+    stopped = Upsert(spark, store, "shop_orders", PolledSource(orders), buckets=4)
+    stopped.repaired = True
+
+    def crash(*_args, **_kw):
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        if lost == "before the batch is noted":
+            patch.setattr(spark, "createDataFrame", crash)
+        else:
+            patch.setattr(stopped, "_replace", crash)
+        stopped.run_once()
+    got = upsert_table(spark, store, "shop_orders", orders, SyncOptions(**FAST))
+    assert _rows(got) == _rows(read_latest_spec(orders, SPECS["shop_orders"]))
 
 
 def test_cycle_landing_nothing_after_a_rewrite(spark, orders):
