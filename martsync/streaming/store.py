@@ -4,10 +4,11 @@ Parquet folders under one root.
 Layout per table::
 
     landing/<table>/cycles/cycle=<c>/        rows landed by one sync cycle
-    landing/<table>/rewritten/<folder>/      the table rewritten, as compaction does
+    landing/<table>/rewritten/folder=<f>/    the table rewritten, as compaction does
     quarantine/<table>/cycle=<c>/            rejected rows, whole, with a reason
     log/<table>/cycle=<c>/                   one row per poll of the cycle
     attempts/<table>/cycle=<c>/attempt=<n>/  outcome of each write attempt
+    erased/<table>/                          keys whose personal data must stay blank
     added_columns/<table>/                   an empty file with the columns added to the table
     checkpoints/<name>/                      Structured Streaming progress
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martsync.operators.personal import PERSONAL
 from martsync.specs import SPECS, ColumnSpec, TableSpec
 
 LOG_SCHEMA = T.StructType(
@@ -84,8 +86,14 @@ class LandingStore:
     def cycles_path(self, table: str) -> str:
         return f"{self.root}/landing/{table}/cycles"
 
+    def rewrites_path(self, table: str) -> str:
+        return f"{self.root}/landing/{table}/rewritten"
+
     def rewritten_path(self, table: str, folder: str) -> str:
-        return f"{self.root}/landing/{table}/rewritten/{folder}"
+        return f"{self.rewrites_path(table)}/folder={folder}"
+
+    def erased_path(self, table: str) -> str:
+        return f"{self.root}/erased/{table}"
 
     def quarantine_path(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"
@@ -230,5 +238,9 @@ class LandingStore:
         rejecting = self.log(table).where("rows_rejected > 0").select("cycle").distinct()
         return self.read(self.quarantine_path(table), schema).join(rejecting, "cycle", "left_semi").drop("cycle")
 
+    def erased(self, table: str) -> DataFrame:
+        """The keys of a table whose personal data must stay blank, each once."""
+        return self.read(self.erased_path(table), T.StructType().add(PERSONAL[table][0], T.StringType())).distinct()
+
     def attempts(self, table: str) -> DataFrame:
         return self.read(self.attempts_path(table), ATTEMPT_SCHEMA)

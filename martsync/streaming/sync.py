@@ -34,8 +34,9 @@ from martsync.functions.running import running_max
 from martsync.functions.time import wall_clock
 from martsync.operators.checks import batch_metrics
 from martsync.operators.conform import REASON, conform_types, translate_field_names, with_reject_reason
+from martsync.operators.personal import PERSONAL, blanked
 from martsync.specs import TableSpec
-from martsync.streaming.store import LandingStore
+from martsync.streaming.store import LandingStore, path_exists
 
 DEFAULT_MAX_ROWS_PER_TRIGGER = 1_000_000
 
@@ -157,7 +158,10 @@ def land_cycle(
     three writes and released afterwards; a lost cache block is recomputed
     from the source.
     """
-    tagged = with_reject_reason(translate_field_names(rows, spec), spec).persist()
+    tagged = with_reject_reason(translate_field_names(rows, spec), spec)
+    if spec.name in PERSONAL and path_exists(store.spark, store.erased_path(spec.name)):
+        tagged = blanked(tagged, spec.name, store.erased(spec.name))
+    tagged.persist()
     try:
         ok = conform(tagged.where(F.col(REASON).isNull()), spec)
         if sort_output and spec.sort_key:
