@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsync.operators import facts, geo, payments, people, reported
+from martsync.functions.time import wall_clock
+from martsync.operators import delivery_risk, facts, geo, payments, people, reported
 from martsync.operators import marts as M
-from martsync.session import stored
+from martsync.session import new_run_dir, stored
 from martsync.sources.feeds import read_feeds
 
 LOOKUP_DAY = "2025-11-28"
+RISK_SINCE = dt.datetime(2026, 1, 1)
 
 _ORDERS_ITEMS = ("shop_orders", "order_items")
 _CATEGORY = ("shop_orders", "order_items", "products", "product_category_name_translation")
@@ -64,6 +68,13 @@ _BUYERS_USED = {
 }
 _COHORTS_USED = {"shop_orders": ("order_status", "customer_id", "order_purchase_timestamp"), "customers": ("customer_unique_id",)}
 _GAPS_USED = {"shop_orders": ("order_status",), "order_items": ("price", "freight_value"), "order_payments": ("payment_value",)}
+_RISK_USED = {
+    "shop_orders": ("order_status", "customer_id", "order_purchase_timestamp", "order_approved_at",
+                    "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "order_items": ("seller_id", "shipping_limit_date", "price", "freight_value"),
+    "customers": ("customer_state",),
+    "sellers": ("seller_state",),
+}
 _FACTS_USED = {"shop_orders": ("order_status", "customer_id", "order_purchase_timestamp"), "order_items": ("product_id", "seller_id", "price")}
 _BASKETS_USED = {"shop_orders": ("order_status",), "order_items": ("product_id",)}
 
@@ -258,3 +269,16 @@ def sales_facts_as_of_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Writes the sales fact table, each item placed as of its purchase, and reads it back."""
     versions = _raw(spark, root, ("customers", "sellers", "products"))
     return stored(spark, facts.sales_facts(_current(spark, root, _FACTS_USED), versions), "sales-facts")
+
+
+def late_delivery_risk(spark: SparkSession, root: str, since: dt.datetime = RISK_SINCE) -> DataFrame:
+    """The probability to arrive late of every order bought from ``since`` on, learned from earlier ones.
+
+    The trained model is saved in the run's folder, from where new orders can be scored.
+    """
+    tables = _current(spark, root, _RISK_USED)
+    known = stored(spark, delivery_risk.known_at_approval(tables), "orders-at-approval")
+    model = delivery_risk.learn_lateness(known, tables["shop_orders"], since)
+    if model is not None:
+        model.save(new_run_dir(spark, "lateness-model"))
+    return delivery_risk.late_risk(model, known.where(F.col("order_purchase_timestamp") >= wall_clock(since)))
