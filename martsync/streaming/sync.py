@@ -90,31 +90,44 @@ class PolledSource:
     def __init__(self, df: DataFrame, poll: str = "batch_id"):
         self.df = df
         self.poll = poll
+        self.counts: DataFrame | None = None
 
     def next_bound(self, after: int, cap: int | None, until: int | None) -> int | None:
         """The last poll of the next cycle, or None when nothing is new.
 
         Polls are taken whole and in order; the cycle holds as many as fit in
-        ``cap`` rows, or the first one alone when it is larger.
+        ``cap`` rows, or the first one alone when it is larger. A backlog is counted
+        once; the source is looked at again when its cycles have used it up.
         """
         p = F.col(self.poll)
-        rem = self.df.where(p > F.lit(after))
+        if cap is None:
+            new = self.df.where(p > F.lit(after))
+            return (new if until is None else new.where(p <= F.lit(until))).agg(F.max(self.poll).alias("hi")).first()["hi"]
+        bound = None if self.counts is None else self._last_fitting(after, cap, until)
+        if bound is None:
+            if self.counts is not None:
+                self.counts.unpersist()
+            self.counts = self.df.where(p > F.lit(after)).groupBy(self.poll).agg(F.count(F.lit(1)).alias("n")).persist()
+            bound = self._last_fitting(after, cap, until)
+        if bound is None:
+            self.counts.unpersist()
+            self.counts = None
+        return bound
+
+    def _last_fitting(self, after: int, cap: int, until: int | None) -> int | None:
+        p = F.col(self.poll)
+        rem = self.counts.where(p > F.lit(after))
         if until is not None:
             rem = rem.where(p <= F.lit(until))
-        if cap is None:
-            return rem.agg(F.max(self.poll).alias("hi")).first()["hi"]
         # At most ``cap`` polls fit in ``cap`` rows, so only the first ``cap``
         # polls are ranked: a bounded set, whatever the backlog.
-        counts = rem.groupBy(self.poll).agg(F.count(F.lit(1)).alias("n"))
-        first = counts.orderBy(self.poll).limit(cap)
+        first = rem.orderBy(self.poll).limit(cap)
         w = Window.orderBy(self.poll).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = first.withColumn("upto", F.sum("n").over(w))
         row = ranked.agg(
             F.max(F.when(F.col("upto") <= F.lit(cap), F.col(self.poll))).alias("fit"),
             F.min(self.poll).alias("first"),
         ).first()
-        if row["first"] is None:
-            return None
         return row["fit"] if row["fit"] is not None else row["first"]
 
     def window(self, lo: int, hi: int) -> DataFrame:

@@ -194,3 +194,16 @@ def test_cycle_landing_nothing_after_a_rewrite(spark, orders):
     got = sync_table(spark, store, "shop_orders", orders.unionByName(keyless), SyncOptions(**FAST))
     assert _rows(got) == before
     assert store.quarantine("shop_orders").count() >= 3
+
+
+def test_a_backlog_is_counted_once(orders):
+    source = PolledSource(orders)
+    whole = PolledSource(orders).next_bound(-1, None, None)
+    bounds = [source.next_bound(-1, 150, None)]
+    counted = source.counts
+    while (bound := source.next_bound(bounds[-1], 150, whole - 1)) is not None and source.counts is counted:
+        assert bound > bounds[-1]
+        bounds.append(bound)
+    assert len(bounds) > 2
+    assert source.next_bound(bounds[-1], 150, None) == whole
+    assert source.next_bound(whole, 150, None) is None and source.counts is None
