@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import re
 import unicodedata
@@ -22,6 +23,8 @@ WORDS_AT_ONCE = 20_000
 TEXT_WORDS_AT_ONCE = 200_000
 WORDS_KEPT = 200_000
 ROWS_AT_ONCE = 1000
+#: Rounds that take all words together. What a longer word still has to merge is merged on its own.
+SHARED_ROUNDS = 48
 #: Tells a special token from a chunk that only looks like one once it is lower-cased. No chunk has it.
 SPECIAL = "\n"
 NO_RANK = np.iinfo(np.int64).max
@@ -73,6 +76,7 @@ class WordBpe:
             raise ValueError(f"{path}: a token comes from several merges")
         order = np.argsort(left * self.size + right)
         self.pairs, self.ranks, self.made = (left * self.size + right)[order], order, made[order]
+        self.merges = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.made.tolist())))
         self.known: dict[str, bytes] = {}
 
     def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +84,8 @@ class WordBpe:
 
         The symbols of all words lie in one array. Every round looks up the rank of
         each neighbouring pair by binary search and merges, in each word, its lowest.
+        Words that are not finished after ``SHARED_ROUNDS`` are long ones; since every round
+        passes over all their symbols, they go on in ``merged_alone``.
         """
         if not words:
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -88,7 +94,9 @@ class WordBpe:
         ids, word = self.inner[raw], np.repeat(np.arange(len(words)), lengths)
         ids[np.cumsum(lengths) - 1] = self.last[raw[np.cumsum(lengths) - 1]]
         done: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(ids):
+        for _ in range(SHARED_ROUNDS):
+            if not len(ids):
+                break
             key = ids[:-1] * self.size + ids[1:]
             found = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
             rank = np.where((self.pairs[found] == key) & (word[:-1] == word[1:]), self.ranks[found], NO_RANK)
@@ -106,9 +114,39 @@ class WordBpe:
             stay = ~finished
             stay[hit + 1] = False
             ids, word = ids[stay], word[stay]
+        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else word
+        for start, stop in zip(starts, [*starts[1:], len(word)]):
+            rest = np.array(self.merged_alone(ids[start:stop].tolist()), np.int64)
+            done.append((np.full(len(rest), word[start]), rest))
         at, tokens = (np.concatenate(x) for x in zip(*done))
         return tokens[np.argsort(at, kind="stable")].astype(np.int32), np.cumsum(np.bincount(at, minlength=len(words)))
 
+    def merged_alone(self, ids: list[int]) -> list[int]:
+        """Token ids of one long word, from its symbols.
+
+        A heap holds its pairs by rank, then place. A merge looks only at the two pairs
+        beside it, so the time follows the word's length.
+        """
+        size, merges, end = self.size, self.merges, len(ids)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        heap = [(merges[key][0], at) for at in range(end - 1) if (key := ids[at] * size + ids[at + 1]) in merges]
+        heapq.heapify(heap)
+        while heap:
+            rank, at = heapq.heappop(heap)
+            right = after[at]
+            if ids[at] < 0 or right == end:
+                continue
+            now, made = merges.get(ids[at] * size + ids[right], (None, None))
+            if now != rank:
+                continue  # one of the two has merged with another symbol since
+            ids[at], ids[right], after[at] = made, -1, after[right]
+            if after[at] < end:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < end and (key := ids[left] * size + ids[after[left]]) in merges:
+                    heapq.heappush(heap, (merges[key][0], left))
+        return [i for i in ids if i >= 0]
+
     def learn(self, chunks: Iterable[str]) -> None:
         """Encode the chunks not met before and remember their ids, packed in four bytes each."""
         new = list(dict.fromkeys(c for c in chunks if c not in self.known))

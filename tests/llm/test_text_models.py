@@ -32,6 +32,19 @@ def test_tokens_equal_those_of_the_library():
         assert own.decode(ids.tolist()) == library.decode(due.ids, skip_special_tokens=False), text
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopqrstuvwxyz", "aé漢"])
+def test_long_words_equal_those_of_the_library(letters):
+    library = Tokenizer.from_file(tokenizer_path())
+    library.no_truncation()
+    library.no_padding()
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choice(letters) for _ in range(n)) for n in (40, 49, 50, 500, 80_000, 3))
+    started = time.monotonic()
+    ids = bpe.load(tokenizer_path()).encode(text)
+    assert time.monotonic() - started < 10
+    assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_keep_their_rows_when_encoded(spark):
     own = bpe.load(tokenizer_path())
     rows = [(1, "Two words", 0.5, "x"), (1, "Two words", 0.5, "x"), (2, None, 0.5, "x"), (3, "", 0.5, "x"), (None, "long " * 30_000, 0.5, "x")]
