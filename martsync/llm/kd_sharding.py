@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from martsync.llm.common import saved
 ROW_BYTES = 8
 DIGIT_BITS = 10
 DIGITS = 5
+BINS = 1 << DIGIT_BITS
 ROWS_PER_BLOCK = 50_000
 MIN_BLOCKS = 16
 DIMENSIONS = ("size_at", "source_at", "lang_at")
@@ -33,30 +35,43 @@ class Node:
         return self.leaves // 2
 
 
-def located(docs: DataFrame) -> DataFrame:
+def located(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Size, checksum and position along each metadata dimension of every document.
 
-    A position has 50 bits. The first 10 place the document along the dimension.
-    Documents at the same place are told apart by a hash of the text, 20 bits, then
-    of the row, so that copies of a text lie side by side and yet a cut can pass
-    between any two of them.
+    A position has 50 bits. The first 10 place the document along the dimension, by
+    the share of all bytes that lies before it, so that widths of different
+    dimensions compare. Documents at the same place are told apart by a hash of the
+    text, 20 bits, then of the row, so that copies of a text lie side by side and yet
+    a cut can pass between any two of them.
     """
     text = F.coalesce("text", F.lit(""))
     known = docs.select(
         "doc_id",
         (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(1 << 20)).alias("text_at"),
-        F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 20)).alias("row_at"),
+        (F.pmod(F.xxhash64(text), F.lit(1 << 20)) * (1 << 20) + F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 20))).alias("within"),
         *[(F.col(c) if c in docs.columns else F.lit(None).cast("string")).alias(c) for c in ("source", "lang")],
     )
-    places = {
-        "size_at": F.least(F.lit((1 << DIGIT_BITS) - 1), F.floor(F.log2(F.col("size")) * (1 << DIGIT_BITS) / 32)),
-        "source_at": F.pmod(F.xxhash64("source"), F.lit(1 << DIGIT_BITS)),
-        "lang_at": F.pmod(F.xxhash64("lang"), F.lit(1 << DIGIT_BITS)),
+    bins = {
+        "size_at": F.least(F.lit(BINS - 1), F.floor(F.log2(F.col("size")) * BINS / 32)),
+        "source_at": F.pmod(F.xxhash64("source"), F.lit(BINS)),
+        "lang_at": F.pmod(F.xxhash64("lang"), F.lit(BINS)),
     }
-    within = F.col("text_at") * (1 << 20) + F.col("row_at")
-    return known.select("doc_id", "size", "text_crc32", *[(at.cast("long") * (1 << 40) + within).alias(name) for name, at in places.items()])
+    binned = saved(spark, known.select("doc_id", "size", "text_crc32", "within", *[b.cast("int").alias(d) for d, b in bins.items()]), "metadata")
+    places = places_by_bytes(binned)
+    return binned.select("doc_id", "size", "text_crc32", *[(F.get(F.lit(places[d]), F.col(d)).cast("long") * (1 << 40) + F.col("within")).alias(d) for d in DIMENSIONS])
+
+
+def places_by_bytes(binned: DataFrame) -> dict[str, list[int]]:
+    """For each dimension, the place of each of its 1024 bins: the share of bytes in the bins before it."""
+    one = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("bin")) for d in DIMENSIONS]))
+    sums = {(r["dimension"], r["bin"]): r["bytes"] for r in binned.select("size", one.alias("x")).groupBy("x.dimension", "x.bin").agg(F.sum("size").alias("bytes")).collect()}
+    places = {}
+    for d in DIMENSIONS:
+        sizes = [sums.get((d, b), 0) for b in range(BINS)]
+        before = accumulate(sizes, initial=0)
+        places[d] = [at * (BINS - 1) // max(1, sum(sizes)) for at, _ in zip(before, sizes)]
+    return places
 
 
 def widest(rows: DataFrame, nodes: list[Node]) -> None:
@@ -105,13 +120,13 @@ def split_evenly(spark: SparkSession, docs: DataFrame, shards: int) -> DataFrame
 
     A document counts its text's bytes in UTF-8 plus 8; a null text counts as
     empty. The tree halves the shards again and again: each node is cut along its
-    widest dimension (size, source or language) where the bytes below match the
+    widest dimension (size, source or language, measured in bytes) where the bytes below match the
     shards on that side. Returns doc_id, size, text_crc32, shard and slot, the
     row's place in its shard without gaps from 0. Rows with equal texts stay
     together unless a cut must pass through them. Missing source or lang columns
     and nulls in them count as one value. An empty table gives an empty result.
     """
-    rows = saved(spark, located(docs), "metadata")
+    rows = located(spark, docs)
     placed = rows.withColumn("node", F.lit(0))
     nodes = [Node(0, shards)]
     while nodes := [n for n in nodes if n.leaves > 1]:
