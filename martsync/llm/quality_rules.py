@@ -40,7 +40,7 @@ RATIO_RULES = (
     Rule("word_length", "word_chars / nullif(n_words, 0)", least=2, most=20),
     Rule("symbols", "n_symbols / nullif(n_words, 0)", most=0.3),
     Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", most=0.5),
-    Rule("no_stop_words", "if(n_words >= 100, n_stop_words, 1)", least=1),
+    Rule("stop_words", "n_stop_words / if(n_words >= 100, n_words, null)", least=0.02),
 )
 
 
@@ -89,7 +89,7 @@ def measures(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).alias("n_repeat_words"),
-            F.size(F.array_intersect(words, F.array(*map(F.lit, sorted(set(STOP_WORDS)))))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: w.isin(*sorted(set(STOP_WORDS))))).cast("long").alias("n_stop_words"),
         )
 
     def of_lines(lines: Column) -> Column:
