@@ -54,13 +54,21 @@ def expanded(measures: np.ndarray) -> np.ndarray:
 
 
 def calibrated(measures: np.ndarray, labels: np.ndarray, steps: int = 30, ridge: float = 1e-3) -> np.ndarray:
-    """Logistic regression by Newton's method."""
+    """Logistic regression by Newton's method. A step that would raise the loss is halved until it doesn't."""
     x = expanded(measures)
+
+    def loss(curve: np.ndarray) -> float:
+        z = x @ curve
+        return (np.logaddexp(0, z) - labels * z).sum() + ridge / 2 * curve @ curve
+
     curve = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         slope = x.T @ (labels - p) - ridge * curve
-        curve += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(curve)), slope)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(curve)), slope)
+        while loss(curve + step) > loss(curve) and np.abs(step).max() > 1e-9:
+            step /= 2
+        curve += step
     return curve
 
 
