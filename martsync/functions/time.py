@@ -41,9 +41,15 @@ def effective_version(
     return F.coalesce(_c(version), poll_time(batch_id))
 
 
-def whole_seconds(ts: Column | str) -> Column:
-    """Cuts a timestamp to the whole second below, staying ``timestamp_ntz``."""
+def whole_seconds(ts: Column | str, rounded: bool = False) -> Column:
+    """Cuts a timestamp to the whole second below, staying ``timestamp_ntz``.
+
+    ``rounded`` takes the nearest second instead, half a second going up, as a
+    database does when it stores a stamp in a column without fractions.
+    """
     t = _c(ts)
+    if rounded:
+        t = t + F.expr("INTERVAL '0.5' SECOND")
     return F.make_timestamp_ntz(
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
     )
@@ -55,7 +61,7 @@ def to_date(ts: Column | str) -> Column:
 
 
 def local_now(zone: str, instant: _dt.datetime | None = None) -> Column:
-    """``now()`` as whole-second wall-clock time in ``zone``.
+    """``now()`` as wall-clock time in ``zone``, rounded to the second as the source stores it.
 
     ``instant`` pins the clock (a naive value is read as UTC), so tests repeat.
     """
@@ -65,4 +71,4 @@ def local_now(zone: str, instant: _dt.datetime | None = None) -> Column:
         if instant.tzinfo is not None:
             instant = instant.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         now = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock(instant))
-    return whole_seconds(now)
+    return whole_seconds(now, rounded=True)
