@@ -1,8 +1,11 @@
 from pyspark.sql import functions as F
 
+from martsync.operators.checks import look_back_recovery
 from martsync.sources.feeds import read_feed
 from martsync.specs import SPECS
 from martsync.streaming import update_time
+from martsync.streaming.store import LandingStore
+from martsync.streaming.sync import SyncOptions
 
 
 def test_rows_of_a_large_poll_are_dealt_to_several_tasks(spark, sf0001, monkeypatch):
@@ -21,3 +24,14 @@ def test_rows_of_a_large_poll_are_dealt_to_several_tasks(spark, sf0001, monkeypa
     first, later = sorted(found, key=lambda r: not r[0])
     assert first.tasks > 1 and first.marked == 0
     assert later.marked == later.n and first.n + later.n == feed.count()
+
+
+def test_late_rows_are_reported_alike_when_polls_are_dealt(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(update_time, "ROWS_PER_SHARE", 5)
+    # The report takes the marks of polls and never joins them to every row.
+    feed, store = read_feed(spark, sf0001, "shop_orders"), LandingStore(spark, str(tmp_path))
+    update_time.sync_by_update_time(spark, store, {"shop_orders": feed}, SyncOptions(every="0 seconds"))
+    monkeypatch.delattr(update_time, "with_marks")
+    found = update_time.recovery_report(store, "shop_orders", feed).collect()
+    expected = look_back_recovery(feed, "shop_orders", update_time.LOOK_BACK).collect()
+    assert found and {tuple(r) for r in found} == {tuple(r) for r in expected}
