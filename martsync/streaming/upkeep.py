@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martsync.operators.versions import collapse_identical, read_latest_spec
 from martsync.streaming.store import LandingStore
 
-DEFAULT_ROWS_PER_FILE = 5_000_000
+DEFAULT_ROWS_PER_FILE = 1_000_000  # one task sorts and writes a file, at about 100 bytes a row
 
 
 def _row_estimate(store: LandingStore, table: str) -> int:

@@ -3,9 +3,9 @@ from pyspark.sql import functions as F
 from martsync.operators.checks import look_back_recovery
 from martsync.sources.feeds import read_feed
 from martsync.specs import SPECS
-from martsync.streaming import update_time
+from martsync.streaming import update_time, upkeep
 from martsync.streaming.store import LandingStore
-from martsync.streaming.sync import SyncOptions
+from martsync.streaming.sync import SyncOptions, sync_table
 
 
 def test_rows_of_a_large_poll_are_dealt_to_several_tasks(spark, sf0001, monkeypatch):
@@ -35,3 +35,11 @@ def test_late_rows_are_reported_alike_when_polls_are_dealt(spark, sf0001, tmp_pa
     found = update_time.recovery_report(store, "shop_orders", feed).collect()
     expected = look_back_recovery(feed, "shop_orders", update_time.LOOK_BACK).collect()
     assert found and {tuple(r) for r in found} == {tuple(r) for r in expected}
+
+
+def test_a_rewrite_deals_millions_of_rows_to_several_tasks(spark, sf0001, tmp_path, monkeypatch):
+    store = LandingStore(spark, str(tmp_path))
+    sync_table(spark, store, "shop_orders", read_feed(spark, sf0001, "shop_orders"), SyncOptions(every="0 seconds"))
+    monkeypatch.setattr(upkeep, "_row_estimate", lambda *_: 4_000_000)
+    upkeep.compact_latest(store, "shop_orders")
+    assert len(list(tmp_path.glob("landing/shop_orders/rewritten/folder=*/*.parquet"))) == 4
