Align documents that bring no new words

Symptom: document_alignment (op13_token_alignment) fails on tables with repeated documents.
Evidence: documents aligned together whose words were all met before leave nothing to encode, and combining an empty list of flags raises a TypeError.
Fix: encode words only if there are new ones.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1537 -> 1396 s, shuffle 0.74 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.27 GB, longest task 111 -> 103 s, peak JVM execution memory of a task 218 -> 104 MB; at 6 GB of input CPU 10574 -> 9341 s, shuffle 7.84 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 12.46 GB, longest task 253 -> 229 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 0.6 GB of input CPU 516 -> 616 s, shuffle 0.43 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.57 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 122 -> 104 MB.

@@ -172,7 +172,8 @@ class Pair:
         doc = np.repeat(np.arange(len(cut)), list(map(len, cut)))
         chunks = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64, len(doc))
         fresh, self.numbers.fresh = self.numbers.fresh, []
-        self.learn(fresh)
+        if fresh:
+            self.learn(fresh)
         spoilt = self.unlike[chunks]
         if spoilt.any():
             whole = ~np.isin(doc, doc[spoilt])

@@ -183,3 +183,10 @@ def test_alignment_job_matches_walking_over_tokens(spark, paths, tmp_path):
 def test_alignment_of_no_documents(spark, paths):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert align.weigh_links(spark, align.align_tokens(docs, *paths)).collect() == []
+
+
+def test_documents_without_new_words_are_aligned(paths):
+    pair = align.Pair(*paths)
+    first, again = (align.aligned(pair, ["a cat sat", "a cat"]) for _ in range(2))
+    assert again == first and first[0].to_pylist() == [3, 2]
+    assert align.aligned(align.Pair(*paths), [""])[0].to_pylist() == [0]
