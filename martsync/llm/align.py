Look up common links of aligned documents without shuffling them

Symptom: document_alignment (op13_token_alignment) shuffles 1.5 times its input.
Evidence: of 750 MB shuffled for 0.51 GB of documents, 602 MB were each document's list of links, sent to the task that held the counts of its batch.
Fix: broadcast the counts of common links and add them up where the documents lie; only rare links are joined by shuffle. A common link is at least a millionth of all links, so there are a million of them at most, however many documents there are.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1537 -> 1396 s, shuffle 0.74 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.27 GB, longest task 111 -> 103 s, peak JVM execution memory of a task 218 -> 104 MB; at 6 GB of input CPU 10574 -> 9341 s, shuffle 7.84 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 12.46 GB, longest task 253 -> 229 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 0.6 GB of input CPU 516 -> 616 s, shuffle 0.43 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.57 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 122 -> 104 MB.

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,7 +24,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from martsync.llm.bpe import byte_letters
@@ -33,14 +32,14 @@ from martsync.llm.common import saved
 
 #: Documents are aligned together until they hold this many characters. A longer one goes by itself.
 CHARS_AT_ONCE = 500_000
-#: Documents share a batch number, and later one look-up of their links, up to this many characters.
-CHARS_PER_BATCH = 4_000_000
 #: Chunks of text are remembered with their tokens until they hold this many characters.
 CHARS_KEPT = 4_000_000
+#: A link is common if it is at least one in so many of the links of all documents. So there are never more common links than this.
+MOST_COMMON = 1_000_000
 BLANK = "▁"
 #: A single space before a word. No token of either side reaches across its start.
 BEFORE_WORD = re.compile(r"(?<! ) (?=\S)")
-ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>, batch long"
+ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>"
 
 
 class Side:
@@ -246,7 +245,7 @@ def lists(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
 
 
 def aligned(pair: Pair, texts: list[str]) -> list[pa.Array]:
-    """The columns of ``ALIGNED`` for some texts, without the batch."""
+    """The columns of ``ALIGNED`` for some texts."""
     both = pair.tokens(texts)
     ends = shared_ends(*both)
     groups, ids = [np.searchsorted(ends, t["end"]) for t in both], [t["id"].to_numpy() for t in both]
@@ -282,8 +281,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     special tokens in it are plain text. Returns a row per row of ``docs``: doc_id;
     n_a, n_b, n_groups and n_links, the number of tokens, of groups and of pairs of
     tokens in one group; groups, which lists the ids as in ``1,2|3;4|5,6``; links, each
-    pair of ids that shares a group, as a * 2^32 + b; times, how often each does; and
-    batch, a number shared by documents that were aligned one after the other.
+    pair of ids that shares a group, as a * 2^32 + b; and times, how often each does.
 
     A null or empty text has no tokens. Neither has one that a side doesn't give back
     byte for byte, as a model may do with characters it uses for itself.
@@ -291,47 +289,39 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = pair_of(byte_path, piece_path)
-        number, held = 0, CHARS_PER_BATCH
         for batch in batches:
             texts = batch["text"].to_pylist()
             for part in slices(texts):
-                if held >= CHARS_PER_BATCH:
-                    number, held = uuid.uuid4().int >> 65, 0
-                some = texts[part]
-                held += sum(map(len, some))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][part], *aligned(pair, some), pa.array([number] * len(some))], schema.fieldNames())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][part], *aligned(pair, texts[part])], schema.fieldNames())
 
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(ALIGNED).fields])
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(align, schema)
 
 
-def weigh_links(spark: SparkSession, aligned_docs: DataFrame) -> DataFrame:
+def weigh_links(spark: SparkSession, aligned_docs: DataFrame, most_common: int = MOST_COMMON) -> DataFrame:
     """Judge each document's links by how many documents have them.
 
-    Takes what ``align_tokens`` returns, with any columns besides links, times and batch,
-    and puts in place of these n_best, the number of links to a most frequent partner of
+    Takes what ``align_tokens`` returns, with any columns besides links and times, and
+    puts in place of these n_best, the number of links to a most frequent partner of
     their id on side a, and count_sum, the documents of all links added up. Rows that
     repeat count as separate documents. Without links both are 0.
 
-    Each batch of documents brings every link once to the count, and gets it back once,
-    so what is shuffled doesn't grow with the links of each document.
+    A few links make up most of every text. These common ones, at most ``most_common``
+    however many documents there are, are broadcast and added up where the documents
+    lie. So only rare links are shuffled.
     """
-    rows = saved(spark, aligned_docs, "aligned")
-    in_batch = saved(spark, rows.select("batch", F.explode("links").alias("link")).groupBy("batch", "link").agg(F.count("*").alias("docs")), "links")
+    rows = saved(spark, aligned_docs.withColumn("_row", F.monotonically_increasing_id()), "aligned")
     partners = Window.partitionBy(F.shiftright("link", 32))
-    counts = in_batch.groupBy("link").agg(F.sum("docs").alias("docs")).withColumn("best", F.col("docs") == F.max("docs").over(partners))
-    known = in_batch.select("batch", "link").join(counts, "link")
-    schema = StructType([f for f in rows.schema if f.name not in ("links", "times", "batch")]).add("n_best", LongType()).add("count_sum", LongType())
-
-    def judge(docs: pa.Table, links: pa.Table) -> pa.Table:
-        order = np.argsort(links["link"].to_numpy())
-        link, documents, best = (links[name].to_numpy()[order] for name in ("link", "docs", "best"))
-        mine = docs["links"].combine_chunks()
-        at = np.searchsorted(link, mine.flatten().to_numpy())
-        times = docs["times"].combine_chunks().flatten().to_numpy().astype(np.int64)
-        stops = np.cumsum(mine.value_lengths().to_numpy())
-        sums = [np.r_[0, np.cumsum(values)] for values in (times * best[at], times * documents[at])]
-        judged = [pa.array(s[stops] - s[np.r_[0, stops[:-1]]]) for s in sums]
-        return pa.Table.from_arrays([*(docs[name] for name in schema.fieldNames()[:-2]), *judged], schema.fieldNames())
-
-    return rows.groupBy("batch").cogroup(known.groupBy("batch")).applyInArrow(judge, schema)
+    counts = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("docs"))
+    counts = saved(spark, counts.withColumn("best", F.col("docs") == F.max("docs").over(partners)), "links")
+    least = (counts.agg(F.sum("docs")).first()[0] or 0) / most_common
+    common, rare = F.broadcast(counts.where(F.col("docs") >= least)), counts.where(F.col("docs") < least)
+
+    links = rows.select("_row", F.inline(F.arrays_zip(F.col("links").alias("link"), "times")))
+    known = links.join(common, "link").unionByName(links.join(common, "link", "left_anti").join(rare, "link"))
+    sums = known.groupBy("_row").agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
+        F.sum(F.col("times") * F.col("docs")).alias("count_sum"),
+    )
+    judged = rows.drop("links", "times").join(sums, "_row", "left").drop("_row")
+    return judged.fillna(0, ["n_best", "count_sum"])

@@ -185,6 +185,23 @@ def test_alignment_of_no_documents(spark, paths):
     assert align.weigh_links(spark, align.align_tokens(docs, *paths)).collect() == []
 
 
+@pytest.mark.parametrize("most_common", [1, 40, 10**6])
+def test_common_links_are_not_shuffled_with_their_documents(spark, most_common):
+    """Row 3 is there twice, row 4 has no links and a null id; a third of all links are the pair (1, 1)."""
+    pair = lambda a, b: (a << 32) + b
+    rows = [(n, 7, [pair(1, 1), pair(1, 2 + n % 9), pair(2, 100 + n)], [3, 1, 2]) for n in range(60)]
+    rows += [rows[3], (None, 0, [], []), (None, 0, [], [])]
+    docs = spark.createDataFrame(rows, "doc_id long, n_a long, links array<long>, times array<int>")
+    counts = Counter(link for r in rows for link in r[2])
+    top = defaultdict(int)
+    for link, n in counts.items():
+        top[link >> 32] = max(top[link >> 32], n)
+    want = Counter((i, n_a, sum(t for x, t in zip(links, times) if counts[x] == top[x >> 32]), sum(t * counts[x] for x, t in zip(links, times))) for i, n_a, links, times in rows)
+    found = align.weigh_links(spark, docs, most_common)
+    assert found.columns == ["doc_id", "n_a", "n_best", "count_sum"]
+    assert Counter(map(tuple, found.collect())) == want
+
+
 def test_documents_without_new_words_are_aligned(paths):
     pair = align.Pair(*paths)
     first, again = (align.aligned(pair, ["a cat sat", "a cat"]) for _ in range(2))
