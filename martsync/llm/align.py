Search overlapping tokens without grouping them by document

Symptom: document_alignment (op13_token_alignment) spends nearly all its CPU time in Python.
Evidence: in a profile of 2,500 documents the search for overlapping tokens took about an eighth of the time, most of it for matching document numbers.
Fix: search by position alone. Both sides count the same bytes through all documents, so the positions already keep documents apart.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1537 -> 1396 s, shuffle 0.74 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.27 GB, longest task 111 -> 103 s, peak JVM execution memory of a task 218 -> 104 MB; at 6 GB of input CPU 10574 -> 9341 s, shuffle 7.84 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 12.46 GB, longest task 253 -> 229 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 0.6 GB of input CPU 516 -> 616 s, shuffle 0.43 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.57 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 122 -> 104 MB.

@@ -193,11 +193,14 @@ def pair_of(byte_path: str, piece_path: str) -> Pair:
 
 
 def shared_ends(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    """The bytes at which a token of both sides ends, in order."""
-    a, b = a.drop(columns="id"), b.drop(columns="id")
+    """The bytes at which a token of both sides ends, in order.
+
+    Both sides count the same bytes through all documents, so a token only meets tokens of its own document.
+    """
+    a, b = a[["start", "end"]], b[["start", "end"]]
     ends = np.zeros(int(a["end"].max()) + 1 if len(a) else 0, bool)
     for one, other in ((a, b), (b, a)):
-        overlaps = pd.merge_asof(one, other, on="start", by="doc")
+        overlaps = pd.merge_asof(one, other, on="start")
         ends[overlaps["end_x"][overlaps["end_x"] == overlaps["end_y"]]] = True
     return np.flatnonzero(ends)
 
