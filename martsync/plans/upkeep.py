@@ -42,14 +42,9 @@ def compact_latest_all(spark: SparkSession, root: str) -> DataFrame:
     """Syncs the eight keyed tables and rewrites each to its newest versions."""
     store = _store(spark, "compact-latest")
     sync_tables(spark, store, read_feeds(spark, root, KEYED_TABLES), _options())
-    # One job counts all eight tables: eight rows reach the driver.
-    counts = {
-        r["table_name"]: r["n"]
-        for r in _union([
-            store.landing(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), "n")
-            for t in KEYED_TABLES
-        ]).collect()
-    }
+    # The log has counted the rows of all eight tables: eight rows reach the driver.
+    landed = store.logs(KEYED_TABLES).groupBy("table_name").agg(F.sum("rows_landed").alias("n"))
+    counts = dict.fromkeys(KEYED_TABLES, 0) | {r["table_name"]: r["n"] for r in landed.collect()}
     rewritten = upkeep.compact_latest_tables(store, KEYED_TABLES)
     return _union([
         rewritten[t].agg(F.count(F.lit(1)).alias("rows_after")).select(
